@@ -11,6 +11,8 @@ which differs exactly at ties such as 172.45 (stored as 172.4499999...).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,9 +51,10 @@ def _round_abs(a: Column, scale: int) -> Column:
     # x2 - x2 % p is a multiple of 2**k whose quotient is small, so the
     # division below is exact in floating point.
     q = ((x2 - x2 % p) / p).cast("bigint")
-    return (F.when(a == 0, F.lit(0).cast("decimal(38,0)"))
-            .when(k <= 0, a.try_cast("decimal(38,0)"))
-            .otherwise(q.cast("decimal(38,0)") / F.lit(10 ** scale).cast("decimal(38,0)")))
+    dec = f"decimal(38,{scale})"
+    return (F.when(a == 0, F.lit(0).cast(dec))
+            .when(k <= 0, a.try_cast(dec))
+            .otherwise((q.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(dec)))
 
 
 def round_half_up_exact(x: Column, scale: int) -> Column:

@@ -75,7 +75,7 @@ def table_filter(changes: DataFrame, table: str) -> DataFrame:
     return changes.filter(F.col("env.source.table") == table).select("msg_id", "value")
 
 
-def user_info_rows(changes: DataFrame) -> DataFrame:
+def user_info_rows(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed profile records from ``user_info`` change rows.
 
     Needs an integer ``after.id``; a birthday is kept only when > 0, and a row
@@ -90,10 +90,10 @@ def user_info_rows(changes: DataFrame) -> DataFrame:
         a["login_name"].alias("login_name"), a["name"].alias("name"),
         a["phone_num"].alias("phone_num"), a["email"].alias("email"),
         F.when(birthday > 0, birthday).alias("birthday"), a["gender"].alias("gender"),
-        event_time().alias("ts"))
+        event_time().alias("ts"), *keep)
 
 
-def user_sup_rows(changes: DataFrame) -> DataFrame:
+def user_sup_rows(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed supplement records: measurements and units as text, exactly as sent."""
     a = F.col("env.after")
     rows = table_rows(changes, "user_info_sup_msg").filter(as_integer(a["uid"]).isNotNull())
@@ -101,14 +101,14 @@ def user_sup_rows(changes: DataFrame) -> DataFrame:
         "msg_id", as_integer(a["uid"]).alias("uid"), a["gender"].alias("gender"),
         a["height"].alias("height"), a["unit_height"].alias("unit_height"),
         a["weight"].alias("weight"), a["unit_weight"].alias("unit_weight"),
-        event_time().alias("ts"))
+        event_time().alias("ts"), *keep)
 
 
 def _long_or_zero(c: Column) -> Column:
     return F.coalesce(as_integer(c), F.lit(0).cast("bigint"))
 
 
-def order_info_rows(changes: DataFrame, tz: str = "UTC") -> DataFrame:
+def order_info_rows(changes: DataFrame, tz: str = "UTC", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed order headers with their pay-time slot; needs a non-empty ``after.id``."""
     a = F.col("env.after")
     rows = table_rows(changes, "order_info").filter(a["id"].isNotNull() & (a["id"] != ""))
@@ -120,10 +120,10 @@ def order_info_rows(changes: DataFrame, tz: str = "UTC") -> DataFrame:
         as_decimal(a["original_total_amount"]).alias("original_total_amount"),
         as_decimal(a["total_amount"]).alias("total_amount"),
         _long_or_zero(a["province_id"]).alias("province_id"),
-        pay_time_slot(create_time, tz).alias("pay_time_slot"))
+        pay_time_slot(create_time, tz).alias("pay_time_slot"), *keep)
 
 
-def order_detail_rows(changes: DataFrame) -> DataFrame:
+def order_detail_rows(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed order lines; needs a non-empty ``after.order_id``."""
     a = F.col("env.after")
     rows = table_rows(changes, "order_detail").filter(a["order_id"].isNotNull() & (a["order_id"] != ""))
@@ -135,7 +135,7 @@ def order_detail_rows(changes: DataFrame) -> DataFrame:
         _long_or_zero(a["create_time"]).alias("create_time"),
         as_decimal(a["split_total_amount"]).alias("split_total_amount"),
         as_decimal(a["split_activity_amount"]).alias("split_activity_amount"),
-        as_decimal(a["split_coupon_amount"]).alias("split_coupon_amount"))
+        as_decimal(a["split_coupon_amount"]).alias("split_coupon_amount"), *keep)
 
 
 def user_info_current(changes: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def has_os(logs: DataFrame) -> DataFrame:
     return logs.filter(common("os").isNotNull())
 
 
-def device_search(logs: DataFrame) -> DataFrame:
+def device_search(logs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """uid ('-1' when absent), ts (0 when missing), device map and searched keyword.
 
     ``device`` is ``common`` without session keys, with ``os`` cut before its
@@ -46,7 +46,7 @@ def device_search(logs: DataFrame) -> DataFrame:
         "msg_id", F.coalesce(common("uid"), F.lit("-1")).alias("uid"),
         F.coalesce(as_integer(F.col("env.ts")), F.lit(0).cast("bigint")).alias("ts"),
         device.alias("device"),
-        F.when(page["item_type"] == "keyword", page["item"]).alias("search_item"))
+        F.when(page["item_type"] == "keyword", page["item"]).alias("search_item"), *keep)
 
 
 def dedup(records: DataFrame) -> DataFrame:
