@@ -181,3 +181,53 @@ def brand_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored_lines(spark, base_dir).select("detail_id", "create_time", "b1_name", *_bands("b1name"))
+
+
+# How long a line's newest create_time is remembered after it was last written.
+LINE_STATE_TTL_MS = 60 * 60 * 1000
+
+
+_TTL_COLUMNS = ["detail_id", "create_time", "ts_ms", "header_msg_id", "detail_msg_id", "arrival"]
+
+
+def _expire_latest(batches):
+    """Keep/forget replay over a partition sorted by line, then arrival.
+
+    A line's state (newest kept create_time, time of that write) carries
+    across Arrow batches, since one line's versions may straddle two.
+    """
+    cur = stored = written = None
+    for pdf in batches:
+        keep = []
+        for d, ct, at in zip(pdf["detail_id"].tolist(), pdf["create_time"].tolist(), pdf["arrival"].tolist()):
+            if d != cur:
+                cur, stored, written = d, None, None
+            if stored is not None and at - written >= LINE_STATE_TTL_MS:
+                stored = None
+            if stored is None or ct > stored:
+                keep.append(True)
+                stored, written = ct, at
+            else:
+                keep.append(False)
+        yield pdf[keep][_TTL_COLUMNS]
+
+
+def order_detail_latest_ttl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest versions of each order line, forgetting a line one hour after its last kept version.
+
+    Time is processing time; over landed data the moment a pair is produced
+    is the later broker arrival of its two sides. The rule is sequential per
+    line (forgetting depends on earlier decisions), so rows are hashed by line,
+    sorted by arrival inside each partition and replayed in one pass per
+    partition; lines are many and small, so partitions stay balanced.
+    """
+    changes = _changes(spark, base_dir)
+    arrivals = changes.select("msg_id", F.unix_millis("kafka_ts").alias("arr"))
+    pairs = order_pairs(changes).filter(F.col("detail_id").isNotNull())
+    pairs = (pairs.join(arrivals.withColumnRenamed("msg_id", "header_msg_id").withColumnRenamed("arr", "h_arr"), "header_msg_id")
+             .join(arrivals.withColumnRenamed("msg_id", "detail_msg_id").withColumnRenamed("arr", "d_arr"), "detail_msg_id")
+             .withColumn("arrival", F.greatest("h_arr", "d_arr")))
+    order = ["detail_id", "arrival", "ts_ms", "detail_ts_ms", "header_msg_id", "detail_msg_id"]
+    cols = (pairs.select(*order, "create_time").repartition("detail_id").sortWithinPartitions(*order))
+    schema = "detail_id string, create_time bigint, ts_ms bigint, header_msg_id bigint, detail_msg_id bigint, arrival bigint"
+    return cols.mapInPandas(_expire_latest, schema)
