@@ -180,5 +180,5 @@ def csv_export(spark: SparkSession, base_dir: str, cap: int = 99_999) -> DataFra
 
 def write_csv_export(df: DataFrame, path: str) -> None:
     """One CSV file with a header; nulls as empty fields, quoting as needed."""
-    (df.coalesce(1).write.mode("overwrite").option("header", "true").option("encoding", "UTF-8")
+    (df.coalesce(1).write.option("header", "true").option("encoding", "UTF-8")
      .option("nullValue", "").option("emptyValue", '""').csv(path))
