@@ -86,11 +86,14 @@ def _records(seed=5, n=120):
     return recs
 
 
-def test_running_profile_matches_brute_force(spark):
+@pytest.mark.parametrize("block_ms,super_ms", [(50_000, 3_600_000), (50_000, 200_000), (1_000, 7_000)])
+def test_running_profile_matches_brute_force(spark, block_ms, super_ms):
     recs = _records()
+    # Later records bring new keywords, so sets keep growing across blocks and superblocks.
+    recs += [(uid, ts, dev, f"k{ts % 17}") for uid, ts, dev, _ in _records(seed=9, n=80)]
     df = spark.createDataFrame(recs, "uid string, ts long, device map<string,string>, search_item string")
     got = {(r.uid, r.ts): (r.pv, r.os, r.ch, r.md, r.ba, r.search_item)
-           for r in running_profile(df, block_ms=50_000).collect()}
+           for r in running_profile(df, block_ms=block_ms, super_ms=super_ms).collect()}
     assert got == _brute_profile(recs, lambda t: t)
 
 
