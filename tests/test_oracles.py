@@ -60,9 +60,10 @@ def test_every_reference_sql_has_a_comparison():
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-@pytest.mark.parametrize("folder", ["small", "odd"])
+@pytest.mark.parametrize("folder", ["small", "odd", "medium"])
 def test_query_matches_reference_sql(spark, small_dir, odd_dir, name, folder):
-    base = small_dir if folder == "small" else odd_dir
+    base = {"small": small_dir, "odd": odd_dir,
+            "medium": os.path.join(os.path.dirname(small_dir), "sf0.01")}[folder]
     fn, keys = QUERIES[name]
     df = fn(spark, base)
     cols = df.columns
