@@ -107,8 +107,8 @@ def height_resolve(spark: SparkSession, base_dir: str, as_of: dt.date = RUN_DATE
 
 
 # Clothing size -> typical adult height (cm), and median child height by age
-# (years -> cm). The design note names both lookups without values, so these
-# defaults are ours; callers with their own tables pass them in.
+# (years -> cm). These are rough defaults; callers with their own tables pass
+# them in.
 SIZE_HEIGHTS = [("S", 160), ("M", 167), ("L", 173), ("XL", 178), ("XXL", 183)]
 CHILD_HEIGHTS = [(a, 76 + 6 * a) for a in range(1, 13)] + [(13, 156), (14, 161), (15, 165), (16, 168), (17, 170)]
 
