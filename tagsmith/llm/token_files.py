@@ -22,7 +22,7 @@ from tagsmith.llm.tokens import encoder
 
 MAGIC = b"TKEF0001"
 #: Bytes of an id, documents without a number, ids, bytes of the numbers' sequence and of the ends' sequence, magic.
-FOOTER = struct.Struct("<QQQQQ8s")
+FOOTER = "<QQQQQ8s"
 
 
 class EliasFano:
@@ -98,7 +98,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
 
         def close():
             numbers, ends = EliasFano.encode([x for x in names if x is not None]), EliasFano.encode(np.cumsum(lengths))
-            out.write(numbers + ends + FOOTER.pack(tokens.dtype.itemsize, names.count(None), sum(lengths), len(numbers), len(ends), MAGIC))
+            out.write(numbers + ends + struct.pack(FOOTER, tokens.dtype.itemsize, names.count(None), sum(lengths), len(numbers), len(ends), MAGIC))
             out.close()
             return pa.RecordBatch.from_pylist([{"part": part, "number": number, "file": file, "documents": len(names), "ids": sum(lengths)}])
 
@@ -134,10 +134,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             for file, base in zip(*(c.to_pylist() for c in batch.columns)):
                 with store.open_input_file(f"{root}/{file}") as f:
                     size = f.size()
-                    width, unnamed, _, n, m, magic = FOOTER.unpack(f.read_at(FOOTER.size, size - FOOTER.size))
+                    end = size - struct.calcsize(FOOTER)
+                    width, unnamed, _, n, m, magic = struct.unpack(FOOTER, f.read_at(size - end, end))
                     if magic != MAGIC:
                         raise ValueError(f"not a token file: {file}")
-                    tail = f.read_at(n + m, size - FOOTER.size - n - m)
+                    tail = f.read_at(n + m, end - n - m)
                     names = [None] * unnamed + EliasFano(tail[:n]).values().tolist()
                     ends = np.concatenate([[0], EliasFano(tail[n:]).values()])
                     for i in range(0, len(names), 500):

@@ -17,6 +17,14 @@ MOST_BYTES = 64 << 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def mixed(values: np.ndarray, seed: int) -> np.ndarray:
+    """Hashes that tell nothing about those of another seed."""
+    values = values + np.array([seed + 1], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values = (values ^ values >> np.uint64(shift)) * np.uint64(factor)
+    return values ^ values >> np.uint64(31)
+
+
 @dataclass
 class Bloom:
     """One level of a cascade: `hashes` bits for each key in an array of 64-bit words."""
@@ -27,10 +35,9 @@ class Bloom:
 
     def bits(self, first: np.ndarray, second: np.ndarray) -> Iterator[np.ndarray]:
         """Positions of the keys with these two hashes; each level draws its own, so that luck doesn't repeat."""
-        start = (first ^ np.uint64(self.depth)) * np.uint64(0x9E3779B97F4A7C15)
-        start ^= start >> np.uint64(32)
+        start, step = mixed(first, 2 * self.depth), mixed(second, 2 * self.depth + 1) | np.uint64(1)
         for i in range(self.hashes):
-            yield (start + np.uint64(i) * (second | np.uint64(1))) % np.uint64(len(self.words) * 64)
+            yield (start + np.uint64(i) * step) % np.uint64(len(self.words) * 64)
 
     def passes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         found = np.ones(len(first), bool)
@@ -68,8 +75,8 @@ def build_level(keys: DataFrame, depth: int, rate: float) -> Bloom:
                 yield pd.DataFrame({"word": (bit >> np.uint64(6)).astype(np.int64), "bits": (np.uint64(1) << (bit & np.uint64(63))).view(np.int64)})
 
     merged = keys.select("first", "second").mapInPandas(set_bits, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    for row in merged.toLocalIterator():
-        level.words[row.word] = np.array(row.bits).view(np.uint64)
+    merged = merged.toArrow()
+    level.words[merged["word"].to_numpy()] = unsigned(merged["bits"].to_numpy())
     return level
 
 
