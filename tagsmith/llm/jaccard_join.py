@@ -123,9 +123,11 @@ def first_shingles(docs: DataFrame, frequency, words: int, percent: int) -> Data
                      pa.array(np.concatenate([np.arange(x, dtype=np.int32) for x in sizes])), spread(3, np.float32)], names)
 
     entries = stored(docs.mapInArrow(read, "shingle long, set long, n int, position int, rare float"), "first-shingles")
-    groups = entries.groupBy("shingle").agg(F.min(F.struct("rare", "set", "n", "position")).alias("centre"), F.min("set").alias("a"), F.max("set").alias("b"))
-    shared = entries.join(groups.filter("a < b").select("shingle", "centre"), "shingle")
-    return stored(shared.drop("rare").distinct(), "shared-shingles")
+    # Most shingles are in one set only; they go before anything else is gathered about the others.
+    again = entries.groupBy("shingle").count().filter("count > 1").select("shingle")
+    shared = stored(entries.join(again, "shingle", "left_semi").distinct(), "shared-shingles")
+    groups = shared.groupBy("shingle").agg(F.min(F.struct("rare", "set", "n", "position")).alias("centre"), F.max("set").alias("last"), F.min("set").alias("first"))
+    return stored(shared.join(groups.filter("first < last").select("shingle", "centre"), "shingle").drop("rare"), "centred-shingles")
 
 
 def ordered(a: Column, b: Column, n: Column, m: Column) -> list[Column]:
@@ -145,10 +147,14 @@ def linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, frequency, words:
     texts = stored(sets.join(keys, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "pair-documents")
 
     def read(batches):
+        seen = set()
         for batch in batches:
             rows = []
             for text in batch.column(1).to_pylist():
                 s = shingle_set(text, words)
+                if set_key(s) in seen:
+                    continue
+                seen.add(set_key(s))
                 # Eight ranges of the rare shingles, then eight of the frequent ones.
                 fragment = (s >> np.uint64(61)).astype(np.int64) + 8 * (frequency.value[s >> np.uint64(64 - CELLS)] > 0)
                 rows += [(set_key(s), int(f), s[fragment == f].view(np.int64)) for f in np.unique(fragment)]
@@ -156,10 +162,12 @@ def linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, frequency, words:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.list_(pa.int64())))], ["set", "fragment", "shingles"])
 
     parts = docs.join(small(texts), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(read, "set long, fragment int, shingles array<long>")
-    parts = stored(parts.dropDuplicates(["set", "fragment"]), "fragments")
+    parts = stored(parts, "fragments")
     left, right = (parts.select(F.col("set").alias(x), "fragment", F.col("shingles").alias(f"of_{x}")) for x in "ab")
-    overlap = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "n", "m", F.size(F.array_intersect("of_a", "of_b")).alias("shared"))
-    total = overlap.groupBy("a", "b", "n", "m").agg(F.sum("shared").alias("shared"))
+    cut = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(15))))
+    overlap = cut.join(left, ["a", "fragment"]).join(right, ["b", "fragment"]).select("a", "b", "n", "m", "fragment", F.size(F.array_intersect("of_a", "of_b")).alias("shared"))
+    # Rows that repeat a doc_id may give a fragment twice.
+    total = overlap.groupBy("a", "b", "n", "m", "fragment").agg(F.max("shared").alias("shared")).groupBy("a", "b", "n", "m").agg(F.sum("shared").alias("shared"))
     return stored(total.filter(F.col("shared") >= needed(F.col("n"), F.col("m"), percent)).select("a", "b"), "links")
 
 
