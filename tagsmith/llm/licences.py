@@ -81,12 +81,13 @@ def train(docs: DataFrame, most_negatives: int = 4000) -> tuple[list[str], list[
     return vectors.vocabulary, names, model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist(), min(0.6, max(0.3, least or 0.5))
 
 
-def scan_licences(docs: DataFrame, *, least_match: float = 0.6) -> DataFrame:
+def scan_licences(docs: DataFrame, *, least_match: float = 0.6, least_likeness: float = 0.4) -> DataFrame:
     """Find the paragraphs of all documents (doc_id, text) that declare a licence.
 
     Each distinct word pair of a paragraph that the classifier knows adds its weights; a family is named where its
-    chance is high enough and a template of that family shares `least_match` of its pairs or more. Licence text that
-    fits no family is `unknown`.
+    chance is high enough and the paragraph and a template of that family share `least_match` of the shorter one's
+    pairs or more. Other text that the classifier takes for a licence is `unknown` if it shares at least
+    `least_likeness` with a notice; with less, it is ordinary text.
 
     Returns doc_id, paragraph (from 0), family, chance and template_match, a row for each such paragraph. Null and
     empty texts have none; rows that repeat give repeated findings; an empty table gives no rows.
@@ -96,15 +97,16 @@ def scan_licences(docs: DataFrame, *, least_match: float = 0.6) -> DataFrame:
     spark = docs.sparkSession
     # A few hundred pairs with a weight for each family.
     weights = F.broadcast(spark.createDataFrame([(pair, *(row[i] for row in coefficients)) for i, pair in enumerate(vocabulary)], "pair string, " + ", ".join(f"w{k} double" for k in range(len(names)))))
-    found = paragraphs(docs.withColumn("doc_id", F.struct("doc_id", F.monotonically_increasing_id().alias("row")))).select("doc_id", "paragraph", F.explode(word_pairs(F.col("text"))).alias("pair")).join(weights, "pair")
-    sums = found.groupBy("doc_id", "paragraph").agg(F.collect_set("pair").alias("pairs"), *(F.sum(f"w{k}").alias(f"w{k}") for k in range(len(names))))
+    found = paragraphs(docs.withColumn("doc_id", F.struct("doc_id", F.monotonically_increasing_id().alias("row")))).select("doc_id", "paragraph", word_pairs(F.col("text")).alias("pairs"))
+    found = found.select("doc_id", "paragraph", F.size("pairs").alias("length"), F.explode("pairs").alias("pair")).join(weights, "pair")
+    sums = found.groupBy("doc_id", "paragraph").agg(F.first("length").alias("length"), F.collect_set("pair").alias("pairs"), *(F.sum(f"w{k}").alias(f"w{k}") for k in range(len(names))))
     powers = F.array(*(F.exp(F.col(f"w{k}") + b) for k, b in enumerate(intercepts)))
     scored = sums.withColumn("powers", powers).withColumn("total", F.aggregate("powers", F.lit(0.0), lambda a, x: a + x))
     chance = lambda name: F.element_at("powers", names.index(name) + 1) / F.col("total")
     best = F.array_max(F.array(*(F.struct(chance(f).alias("chance"), F.lit(f).alias("family")) for f in names if f != NONE)))
     templates = F.broadcast(notices(docs).groupBy("family").agg(F.collect_list("pairs").alias("templates")))
-    scored = scored.filter(chance(NONE) < 0.5).select("doc_id.doc_id", "paragraph", "pairs", best.alias("best")).select("doc_id", "paragraph", "pairs", "best.*")
-    match = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, "pairs")) / F.size(t)))
+    scored = scored.filter(chance(NONE) < 0.5).select("doc_id.doc_id", "paragraph", "length", "pairs", best.alias("best")).select("doc_id", "paragraph", "length", "pairs", "best.*")
+    match = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, "pairs")) / F.least(F.size(t), "length")))
     matched = scored.join(templates, "family").withColumn("template_match", match)
     named = (F.col("chance") >= least) & (F.col("template_match") >= least_match)
-    return matched.select("doc_id", "paragraph", F.when(named, F.col("family")).otherwise("unknown").alias("family"), "chance", "template_match")
+    return matched.filter(F.col("template_match") >= least_likeness).select("doc_id", "paragraph", F.when(named, F.col("family")).otherwise("unknown").alias("family"), "chance", "template_match")
