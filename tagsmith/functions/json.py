@@ -12,12 +12,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_json(value: Column) -> Column:
+    """True when the whole text is one JSON value. An object may repeat a key.
+
+    Spark's JSON readers stop at the end of the first value; as the only
+    element of an array, it must have nothing after it.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+
+
 def is_json_object(value: Column) -> Column:
-    """True when the text parses as a JSON object (``{}`` included).
+    """True when the whole text is a JSON object (``{}`` included).
 
-    False for null, empty or blank text, malformed JSON, arrays and scalars.
+    False for null, empty or blank text, malformed JSON, text after the
+    object, arrays and scalars.
     """
-    return F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False))
+    return is_json(value) & F.json_object_keys(value).isNotNull()
 
 
 def reject_reason(value: Column, required: tuple[str, Column] | None = None) -> Column:
@@ -30,7 +40,7 @@ def reject_reason(value: Column, required: tuple[str, Column] | None = None) ->
     reason = (
         F.when(value.isNull(), F.lit("null"))
         .when(value.rlike(r"^\s*$"), F.lit("blank"))
-        .when(F.try_parse_json(value).isNull(), F.lit("malformed"))
+        .when(~is_json(value), F.lit("malformed"))
         .when(~is_json_object(value), F.lit("not_object"))
     )
     if required is not None:

@@ -15,12 +15,9 @@ LOW_LIMIT = 1000
 HIGH_LIMIT = 4000
 
 
-def pay_time_slot(create_time_ms: Column, tz: str = "UTC") -> Column:
-    """Day part of an epoch-millisecond order time (0 when missing); never null."""
-    ts = F.timestamp_millis(F.coalesce(create_time_ms, F.lit(0)))
-    if tz != "UTC":
-        ts = F.from_utc_timestamp(ts, tz)
-    hour = F.hour(ts)
+def pay_time_slot(create_time_ms: Column) -> Column:
+    """Day part in UTC of an epoch-millisecond order time (0 when missing); never null."""
+    hour = F.pmod(F.floor(F.coalesce(create_time_ms, F.lit(0)) / 3_600_000), F.lit(24))
     expr = None
     for first, last, label in DAY_PARTS:
         cond = hour.between(first, last)

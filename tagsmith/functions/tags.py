@@ -23,17 +23,14 @@ ZODIAC_SIGNS = ["摩羯座", "水瓶座", "双鱼座", "白羊座", "金牛座",
 HOUSEHOLD = "home"
 
 
-def birth_date(birthday_ms: Column, tz: str = "UTC") -> Column:
-    """Calendar date of an epoch-millisecond birthday in zone ``tz``."""
-    ts = F.timestamp_millis(birthday_ms)
-    if tz != "UTC":
-        ts = F.from_utc_timestamp(ts, tz)
-    return F.to_date(ts)
+def utc_date(epoch_ms: Column) -> Column:
+    """Calendar date in UTC of epoch milliseconds, whatever the session's zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(epoch_ms / 86_400_000).cast("int"))
 
 
-def age(birthday_ms: Column, as_of: _dt.date, tz: str = "UTC") -> Column:
+def age(birthday_ms: Column, as_of: _dt.date) -> Column:
     """Years between the birth year and the year of ``as_of``; month and day ignored."""
-    return (F.lit(as_of.year) - F.year(birth_date(birthday_ms, tz))).cast("int")
+    return (F.lit(as_of.year) - F.year(utc_date(birthday_ms))).cast("int")
 
 
 def age_group(age_col: Column) -> Column:

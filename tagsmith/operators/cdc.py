@@ -108,7 +108,7 @@ def _long_or_zero(c: Column) -> Column:
     return F.coalesce(as_integer(c), F.lit(0).cast("bigint"))
 
 
-def order_info_rows(changes: DataFrame, tz: str = "UTC", keep: tuple[str, ...] = ()) -> DataFrame:
+def order_info_rows(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed order headers with their pay-time slot; needs a non-empty ``after.id``."""
     a = F.col("env.after")
     rows = table_rows(changes, "order_info").filter(a["id"].isNotNull() & (a["id"] != ""))
@@ -120,7 +120,7 @@ def order_info_rows(changes: DataFrame, tz: str = "UTC", keep: tuple[str, ...] =
         as_decimal(a["original_total_amount"]).alias("original_total_amount"),
         as_decimal(a["total_amount"]).alias("total_amount"),
         _long_or_zero(a["province_id"]).alias("province_id"),
-        pay_time_slot(create_time, tz).alias("pay_time_slot"), *keep)
+        pay_time_slot(create_time).alias("pay_time_slot"), *keep)
 
 
 def order_detail_rows(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -146,7 +146,7 @@ def user_info_current(changes: DataFrame) -> DataFrame:
     row per task rather than a shuffle of all its versions.
     """
     env = F.col("env")
-    is_delete = (env["op"] == "d") & env["before"].isNotNull()
+    is_delete = F.coalesce(env["op"] == "d", F.lit(False)) & env["before"].isNotNull()
     rows = changes.filter((F.col("env.source.table") == "user_info")
                           & (env["after"].isNotNull() | is_delete))
     a = env["after"]

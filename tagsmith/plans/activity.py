@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagsmith.functions.json import as_integer
+from tagsmith.functions.tags import utc_date
 from tagsmith.operators import logs as logops
 from tagsmith.sources.tables import Tables
 
@@ -15,7 +16,7 @@ DRIFT_THRESHOLD = 0.5
 def _daily_records(spark: SparkSession, base_dir: str) -> DataFrame:
     logs = logops.validate(logops.parse_logs(Tables(spark, base_dir).page_log))
     ts = as_integer(F.col("env.ts"))
-    return logs.filter(ts.isNotNull()).select(F.to_date(F.timestamp_millis(ts)).alias("day"),
+    return logs.filter(ts.isNotNull()).select(utc_date(ts).alias("day"),
                                               logops.common("uid").alias("uid"))
 
 

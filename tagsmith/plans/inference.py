@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagsmith.functions.json import as_integer
 from tagsmith.functions.scoring import BAND_SUFFIXES
+from tagsmith.functions.tags import utc_date
 from tagsmith.operators import cdc
 from tagsmith.operators import dimensions as dims
 from tagsmith.operators import logs as logops
@@ -69,7 +70,7 @@ def behaviour_lookback(spark: SparkSession, base_dir: str, as_of: dt.date = RUN_
 
 def write_behaviour_table(facts: DataFrame, path: str) -> None:
     """Append behaviour partitioned by day, so daily runs read only their 30 partitions."""
-    facts.withColumn("day", F.to_date("ts")).write.mode("append").partitionBy("day").parquet(path)
+    facts.withColumn("day", utc_date(F.unix_millis("ts"))).write.mode("append").partitionBy("day").parquet(path)
 
 
 def read_behaviour_window(spark: SparkSession, path: str, as_of: dt.date = RUN_DATE,
@@ -106,36 +107,49 @@ def height_resolve(spark: SparkSession, base_dir: str, as_of: dt.date = RUN_DATE
     return meas.resolve_heights(height_clean(spark, base_dir), as_of)
 
 
-# Clothing size -> typical adult height (cm), and median child height by age
-# (years -> cm). These are rough defaults; callers with their own tables pass
-# them in.
-SIZE_HEIGHTS = [("S", 160), ("M", 167), ("L", 173), ("XL", 178), ("XXL", 183)]
-CHILD_HEIGHTS = [(a, 76 + 6 * a) for a in range(1, 13)] + [(13, 156), (14, 161), (15, 165), (16, 168), (17, 170)]
+def size_label(label):
+    """A clothing size in one spelling: capitals, half-width letters, no outer spaces, ``2XL`` for ``XXL``."""
+    plain = F.upper(F.trim(F.translate(label, "ＸＳＭＬ１２３", "XSML123")))
+    return F.regexp_replace(F.regexp_replace(plain, "^XXXL$", "3XL"), "^XXL$", "2XL")
 
 
-def height_estimate(spark: SparkSession, base_dir: str, as_of: dt.date = RUN_DATE,
-                    sizes: DataFrame | None = None, child_heights: DataFrame | None = None) -> DataFrame:
-    """Estimated heights for users without a resolved reading.
+def heights_by_size(choices: DataFrame, chart: DataFrame) -> DataFrame:
+    """(uid, cm) from each user's latest size choice that says something about height.
 
-    From their latest clothing-size choice (a ``size_choice`` reading whose
-    text names a size) or, for users under 18 by their current tags, from a
-    median height by age. Columns: uid, cm, basis.
+    A body size such as ``170/87A`` names the height itself; letter sizes take the middle of the chart's range for
+    the garment. A label charted twice counts once, by its smallest id.
     """
+    ranges = (chart.filter(F.col("cm_from").isNotNull() & F.col("cm_to").isNotNull())
+              .groupBy("garment", size_label(F.col("size_label")).alias("label"))
+              .agg(F.min_by(F.round((F.col("cm_from") + F.col("cm_to")) / 2).cast("int"), "id").alias("charted")))
+    named = F.regexp_extract("label", r"^(\d{2,3})/\d+[A-Z]?$", 1).try_cast("int")
+    found = (choices.select("uid", "ts", "choice_id", "garment", size_label(F.col("size_label")).alias("label"))
+             .join(ranges, ["garment", "label"], "left").withColumn("cm", F.coalesce(named, F.col("charted")))
+             .filter(F.col("cm").between(50, 250)))
+    return found.groupBy("uid").agg(F.max_by("cm", F.struct("ts", "choice_id")).alias("cm"))
+
+
+def heights_by_age(current: DataFrame, chart: DataFrame) -> DataFrame:
+    """(uid, cm) of users under 18: the median height of their age and gender, or of both genders if unknown."""
+    median = (chart.filter((F.col("percentile") == 50) & F.col("gender").isNotNull() & F.col("cm").isNotNull())
+              .groupBy("age", "gender").agg(F.min_by("cm", "id").alias("cm")))
+    both = median.groupBy("age").agg(F.avg("cm").alias("any_cm"), F.max(F.when(F.col("gender") == "M", F.col("cm"))).alias("m_cm"),
+                                     F.max(F.when(F.col("gender") == "F", F.col("cm"))).alias("f_cm"))
+    cm = F.when(F.col("gender") == "M", F.col("m_cm")).when(F.col("gender") == "F", F.col("f_cm"))
+    return (current.filter(F.col("age") < 18).join(both, "age")
+            .select(F.col("user_id").alias("uid"), F.round(F.coalesce(cm, "any_cm")).cast("int").alias("cm")))
+
+
+def height_estimate(spark: SparkSession, base_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Estimated heights (uid, cm, basis) of users without a resolved reading: by clothing size, else by a child's age."""
     t = Tables(spark, base_dir)
-    sizes = sizes if sizes is not None else spark.createDataFrame(SIZE_HEIGHTS, "size string, cm int")
-    child_heights = child_heights if child_heights is not None else spark.createDataFrame(CHILD_HEIGHTS, "age int, cm int")
     resolved = meas.resolve_heights(meas.clean_heights(t.body_readings), as_of).select("uid")
-    choices = (t.body_readings.filter((F.col("metric") == "height") & (F.col("source") == "size_choice"))
-               .select("uid", "ts", "reading_id", F.upper(F.trim("raw_value")).alias("size"))
-               .join(F.broadcast(sizes), "size"))
-    by_size = choices.groupBy("uid").agg(F.max_by("cm", F.struct("ts", "reading_id")).alias("cm")).withColumn(
-        "basis", F.lit("size_choice"))
     current = tagplans.current_tags(tagplans.tag_rows(tagplans.profile_pairs(cdc.parse_changes(t.cdc_events)), as_of))
-    by_age = (current.filter(F.col("age") < 18).select(F.col("user_id").alias("uid"), "age")
-              .join(F.broadcast(child_heights), "age").select("uid", "cm", F.lit("child_age").alias("basis")))
-    cands = by_size.unionByName(by_age)
-    best = cands.groupBy("uid").agg(F.max_by(F.struct("cm", "basis"), F.col("basis") == "size_choice").alias("b"))
-    return best.join(resolved, "uid", "left_anti").select("uid", F.col("b.cm").alias("cm"), F.col("b.basis").alias("basis"))
+    by_size = heights_by_size(t.size_choices, t.size_height_chart).withColumn("basis", F.lit("size_choice"))
+    by_age = heights_by_age(current, t.child_height_chart).withColumn("basis", F.lit("child_age"))
+    best = by_size.unionByName(by_age).groupBy("uid").agg(
+        F.max_by(F.struct("cm", "basis"), F.col("basis") == "size_choice").alias("b"))
+    return best.join(resolved, "uid", "left_anti").select("uid", "b.cm", "b.basis")
 
 
 def _band_cols(prefix: str) -> list:
@@ -149,12 +163,10 @@ def scored_signal_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     kws = logplans.keyword_search_scores(spark, base_dir).select(uid, F.lit("search").alias("signal"),
                                                                  *_band_cols("search"))
     orders = orderplans.order_scores(spark, base_dir)
-    parts = [logs, kws] + [orders.select(uid, F.lit(sig).alias("signal"), *_band_cols(sig))
-                           for sig in ("pay_time", "amount", "tname", "b1name")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("uid").isNotNull())
+    # Each line is scored once and gives a row for each of its signals.
+    signals = [F.struct(F.lit(sig).alias("signal"), *_band_cols(sig)) for sig in ("pay_time", "amount", "tname", "b1name")]
+    lines = orders.select(uid, F.inline(F.array(*signals)))
+    return logs.unionByName(kws).unionByName(lines).filter(F.col("uid").isNotNull())
 
 
 def user_signal_averages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,9 +8,6 @@ import datetime as dt
 # end at its midnight (UTC). Daily runs pass their own date.
 RUN_DATE = dt.date(2025, 5, 15)
 
-# Zone for calendar fields derived from epoch times (birth dates, hours).
-ZONE = "UTC"
-
 # Event-time bounds of the stream jobs.
 PROFILE_JOIN_MS = 30 * 60 * 1000
 ORDER_JOIN_MS = 2 * 60 * 1000

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagsmith.functions import tags as tagf
 from tagsmith.operators.cdc import parse_changes, user_info_rows, user_sup_rows
 from tagsmith.operators.joins import interval_join
-from tagsmith.plans.settings import PROFILE_JOIN_MS, RUN_DATE, ZONE
+from tagsmith.plans.settings import PROFILE_JOIN_MS, RUN_DATE
 from tagsmith.sources.tables import Tables
 
 TAG_COLUMNS = ["user_id", "login_name", "name", "phone", "email", "age", "age_group", "gender",
@@ -47,9 +47,9 @@ def user_interval_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_pairs(_changes(spark, base_dir)).select("user_msg_id", "sup_msg_id", "id", "user_ts", "sup_ts")
 
 
-def tag_rows(pairs: DataFrame, as_of: dt.date = RUN_DATE, tz: str = ZONE) -> DataFrame:
+def tag_rows(pairs: DataFrame, as_of: dt.date = RUN_DATE) -> DataFrame:
     """Tag record per pair, with the supplement time kept as ``sup_ts``."""
-    age = tagf.age(F.col("birthday"), as_of, tz)
+    age = tagf.age(F.col("birthday"), as_of)
     return pairs.select(
         F.col("id").alias("user_id"),
         F.coalesce("login_name", F.lit("")).alias("login_name"),
@@ -60,7 +60,7 @@ def tag_rows(pairs: DataFrame, as_of: dt.date = RUN_DATE, tz: str = ZONE) -> Dat
         tagf.gender_tag(F.col("gender"), F.col("sup_gender")).alias("gender"),
         tagf.height_cm(F.col("height"), F.col("unit_height")).alias("height_cm"),
         tagf.weight_kg(F.col("weight"), F.col("unit_weight")).alias("weight_kg"),
-        tagf.constellation(tagf.birth_date(F.col("birthday"), tz)).alias("constellation"),
+        tagf.constellation(tagf.utc_date(F.col("birthday"))).alias("constellation"),
         F.col("user_ts").alias("ts"), "sup_ts")
 
 
@@ -103,7 +103,7 @@ def weight_kg(spark: SparkSession, base_dir: str) -> DataFrame:
 def constellation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zodiac sign of each profile row."""
     p = user_info_parse(spark, base_dir)
-    return p.select("msg_id", tagf.constellation(tagf.birth_date(F.col("birthday"))).alias("constellation"))
+    return p.select("msg_id", tagf.constellation(tagf.utc_date(F.col("birthday"))).alias("constellation"))
 
 
 def tag_json(tags: DataFrame) -> DataFrame:
@@ -181,4 +181,5 @@ def csv_export(spark: SparkSession, base_dir: str, cap: int = 99_999) -> DataFra
 def write_csv_export(df: DataFrame, path: str) -> None:
     """One CSV file with a header; nulls as empty fields, quoting as needed."""
     (df.coalesce(1).write.option("header", "true").option("encoding", "UTF-8")
-     .option("nullValue", "").option("emptyValue", '""').csv(path))
+     .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))

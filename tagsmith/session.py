@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -26,9 +25,13 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "tagsmith",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
+                  extra_conf: dict[str, str] | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above.
 
+    ``checkpoint_dir`` is a lasting folder that driver and executors share;
+    batch jobs run without one.
+
     On a cluster, pass no master and let spark-submit decide; shuffle
     partitions should then be sized so each holds roughly 128-256 MB.
     """
@@ -39,25 +42,23 @@ def build_session(master: str | None = None, app_name: str = "tagsmith",
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
+    if checkpoint_dir:
+        conf["spark.checkpoint.dir"] = checkpoint_dir
     for key, value in conf.items():
         builder = builder.config(key, value)
-    spark = builder.getOrCreate()
-    ensure_checkpoint_dir(spark)
-    return spark
+    return builder.getOrCreate()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there; it is used as given. Only when the
-    setting is unset (local runs, tests) is a fresh private folder created.
+    Restarted streams must find their checkpoints again, so a missing setting
+    is an error, not a reason to make up a new folder.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="tagsmith-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise ValueError("streams need a lasting folder: pass checkpoint_dir to build_session or set spark.checkpoint.dir")
+    return folder
 
 
 def checkpoint_location(spark: SparkSession, query_name: str) -> str:

@@ -140,3 +140,27 @@ def test_json_validity_and_reasons(spark):
 def test_integer_leaves(spark):
     vals = ["7", "12.0", "abc", None, "-5"]
     assert one(spark, as_integer(F.col("v")), [(v,) for v in vals], "v string") == [7, None, None, None, -5]
+
+
+def test_dates_and_hours_are_utc_in_any_session_zone(spark):
+    from tagsmith.functions.orders import pay_time_slot
+    from tagsmith.functions.tags import utc_date
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    day = 86_400_000
+    try:
+        for other in ("Asia/Shanghai", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            rows = spark.createDataFrame([(0,), (-1,), (day - 1,), (9 * 3_600_000,)], "ms long")
+            found = rows.select(utc_date(F.col("ms")).cast("string").alias("d"), pay_time_slot(F.col("ms")).alias("s")).collect()
+            assert [(r.d, r.s) for r in found] == [("1970-01-01", "凌晨"), ("1969-12-31", "夜间"), ("1970-01-01", "夜间"), ("1970-01-01", "上午")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_text_after_an_object_is_malformed(spark):
+    from tagsmith.functions.json import is_json_object, reject_reason
+
+    rows = spark.createDataFrame([('{"a":1}x',), ('{"a":1}',), ('{"a":1,"a":2}',), ("[1]",), (" ",)], "v string")
+    found = rows.select(is_json_object(F.col("v")).alias("ok"), reject_reason(F.col("v")).alias("why")).collect()
+    assert [tuple(r) for r in found] == [(False, "malformed"), (True, None), (True, None), (False, "not_object"), (False, "blank")]
