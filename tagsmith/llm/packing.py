@@ -27,7 +27,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         tokens, part, before = encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         end = np.array([end_id], tokens.dtype).tobytes()
         for batch in batches:
-            ids = [x + end for x in tokens.encode(batch.column(1).to_pylist())]
+            ids = [x + end for x in tokens.encode(batch.column(1))]
             counts = np.fromiter((len(x) // tokens.dtype.itemsize for x in ids), np.int64, len(ids))
             starts = before + np.cumsum(counts) - counts
             before += int(counts.sum())

@@ -103,7 +103,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
             return pa.RecordBatch.from_pylist([{"part": part, "number": number, "file": file, "documents": len(names), "ids": sum(lengths)}])
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), tokens.encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokens.encode(batch.column(1))):
                 if out is None:
                     file, names, lengths, held = f"ids-{part:06}-{number:04}-{uuid.uuid4().hex}.tokens", [], [], 0
                     out = store.open_output_stream(f"{root}/{file}", buffer_size=1 << 20)

@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+#: White space, or what some engine takes for it.
+SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+#: A space inside or at the end of a run of white space, where words can't be encoded one by one; or the mark itself.
+JOINED = f"{SPACE} ({SPACE}|$)|\\x00"
+#: Words whose ids a worker remembers, and the longest of them in characters.
+MOST_WORDS, LONGEST = 1 << 20, 64
 
 
 class Encoder:
-    """Encodes texts with the `tokenizers` library; special tokens written in a text are ordinary text."""
+    """Encodes texts with the `tokenizers` library; special tokens written in a text are ordinary text.
+
+    Byte-level tokenizers never merge across the start of a word, so each distinct word of a batch is encoded once and
+    remembered. Other tokenizers, and texts with long runs of white space, are encoded whole.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
@@ -18,14 +33,47 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        rules = json.loads(tokenizer_json)
+        split = rules.get("pre_tokenizer") or {}
+        plain = not any(rules.get(k) for k in ("normalizer", "truncation", "padding"))
+        self.by_word = plain and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space", True)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text, none of them null, as little-endian integers of `dtype`."""
+        if not self.by_word:
+            return self.whole(texts.to_pylist())
+        joined = pc.match_substring_regex(texts, JOINED)
+        if not pc.any(joined).as_py():
+            return self.words(texts)
+        one, other = iter(self.whole(texts.filter(joined).to_pylist())), iter(self.words(texts.filter(pc.invert(joined))))
+        return [next(one if x else other) for x in joined.to_pylist()]
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ends = np.cumsum([0, *map(len, found)]) * self.dtype.itemsize
+        ids = np.fromiter(chain.from_iterable(found), self.dtype).tobytes()
+        return [ids[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, as little-endian integers of `dtype`."""
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in found]
+    def words(self, texts: pa.Array) -> list[bytes]:
+        words = pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
+        each = words.flatten().dictionary_encode()
+        distinct = each.dictionary.to_pylist()
+        found = list(map(self.known.get, distinct))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        if len(self.known) + len(new) > MOST_WORDS:
+            self.known.clear()
+        for i, ids in zip(new, self.whole([distinct[i] for i in new])):
+            found[i] = ids
+            if len(distinct[i]) <= LONGEST:
+                self.known[distinct[i]] = ids
+        ids = pa.array(found, pa.large_binary()).take(each.indices)
+        _, ends, data = ids.buffers()
+        cuts = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        return [data[a:b].to_pybytes() if b > a else b"" for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=2)
 def encoder(tokenizer_json: str) -> Encoder:
-    """One encoder for each Python worker, whose cache of words serves all its tasks."""
+    """One encoder for each Python worker, whose memory of words serves all its tasks."""
     return Encoder(tokenizer_json)

@@ -163,3 +163,20 @@ def test_empty_tables_give_no_rows(docs):
     assert packing.pack(none, TOKENIZER).count() == 0
     assert jaccard_join.near_duplicates(none).count() == 0
     assert mixing.mix(none).count() == 0
+
+
+def test_ids_by_word_equal_ids_of_whole_texts():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from tagsmith.llm.tokens import encoder
+
+    with open(TOKENIZER, encoding="utf-8") as f:
+        rules = f.read()
+    tokenizer, pick = Tokenizer.from_str(rules), random.Random(8)
+    tokenizer.encode_special_tokens = True
+    signs = [*"   \n\t\r\x0b\x1c\x1f\x85\xa0  　​\0aBé漢7!", "'s", "<|endoftext|>", "word"]
+    texts = ["", " ", "  ", "a ", "a  b"] + ["".join(pick.choices(signs, k=pick.randint(1, 12))) for _ in range(20_000)]
+    found = encoder(rules).encode(pa.array(texts))
+    for text, ids in zip(texts, found):
+        assert np.frombuffer(ids, encoder(rules).dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
