@@ -22,7 +22,7 @@ def apply_rules(parsed: DataFrame, block=None) -> DataFrame:
     is_rule = F.col("topic") == RULE_TOPIC
     stamp = F.when(is_rule, F.struct("ts", "seq", "rate"))
     block = block if block is not None else F.date_trunc("hour", F.col("ts"))
-    with_prior = prior_max(events, stamp, ["product_id"], ["ts", "seq"], block, "_last_rule")
+    with_prior = prior_max(events, {"_last_rule": stamp}, ["product_id"], ["ts", "seq"], block)
     orders = with_prior.filter(F.col("topic") == ORDER_TOPIC)
     rate = F.coalesce(F.col("_last_rule.rate"), F.lit(1.0))
     return orders.select("line_id", "product_id", "name", "price", rate.alias("rate")).withColumn(

@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 from tagsmith.operators.ordered import prior_max
 
 
-def flag_late(rows: DataFrame, ts_col: str, bound_ms: int, block_ms: int = 1000) -> DataFrame:
+def flag_late(rows: DataFrame, ts_col: str, bound_ms: int, block_ms: int = 1000, sides: tuple[str, str] | None = None) -> DataFrame:
     """Adds ``watermark`` (newest earlier ts minus ``bound_ms``) and ``late``.
 
-    Arrival order is (kafka_ts, msg_id). The running maximum is computed in
-    blocks of ``block_ms`` of arrival time, so no single task holds the stream.
+    With ``sides``, the two values of the column ``side``, the slower input of
+    a join counts: its newest ts sets the watermark, and there is none before
+    both have arrived. Arrival order is (kafka_ts, msg_id). The running maximum
+    is carried over days, then over blocks of ``block_ms`` of arrival time, so
+    no single task holds the stream.
     """
-    block = F.floor(F.unix_millis(F.col("kafka_ts")) / F.lit(block_ms))
-    out = prior_max(rows, F.col(ts_col), [], ["kafka_ts", "msg_id"], block, "_prior")
-    wm = (F.col("_prior") - F.lit(bound_ms)).cast("bigint")
-    return out.withColumn("watermark", wm).withColumn(
-        "late", F.coalesce(F.col(ts_col) < F.col("watermark"), F.lit(False))).drop("_prior")
+    ts, arrival = F.col(ts_col), F.unix_millis(F.col("kafka_ts"))
+    values = {f"_newest{i}": ts if side is None else F.when(F.col("side") == side, ts) for i, side in enumerate(sides or (None,))}
+    day_ms = 86_400_000 // block_ms * block_ms
+    out = prior_max(rows, values, [], ["kafka_ts", "msg_id"], F.floor(arrival / F.lit(block_ms)), F.floor(arrival / F.lit(day_ms)))
+    newest = F.col("_newest0") if sides is None else F.when(F.col("_newest0") < F.col("_newest1"), F.col("_newest0")).when(
+        F.col("_newest0").isNotNull(), F.col("_newest1"))
+    return out.withColumn("watermark", (newest - F.lit(bound_ms)).cast("bigint")).withColumn(
+        "late", F.coalesce(ts < F.col("watermark"), F.lit(False))).drop(*values)

@@ -202,3 +202,25 @@ def user_profile_card(spark: SparkSession, base_dir: str, as_of: dt.date = RUN_D
 def user_info_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current profile table merged from the user_info change log."""
     return cdc.user_info_current(cdc.parse_changes(Tables(spark, base_dir).cdc_events))
+
+
+def profile_tag_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users whose tag row is missing, older than their profile, or left over from a deleted account."""
+    profiles = user_info_current(spark, base_dir).select("id", F.col("ts").alias("profile_ts"), F.lit(True).alias("current"))
+    tagged = tagplans.tag_refresh(spark, base_dir).select(F.col("user_id").alias("id"), F.col("ts").alias("tag_ts"), F.lit(True).alias("tagged"))
+    problem = (F.when(F.col("tagged").isNull(), "missing").when(F.col("current").isNull(), "leftover")
+               .when(F.col("tag_ts") < F.col("profile_ts"), "stale"))
+    return profiles.join(tagged, "id", "full").select("id", problem.alias("problem"), "profile_ts", "tag_ts").filter("problem is not null")
+
+
+def reach(cards: DataFrame) -> DataFrame:
+    """Users for every combination of age band, gender and sign; ``all`` stands for any value, ``none`` for null."""
+    names = ["age_band", "gender", "constellation"]
+    # Few combinations leave each task, so subtotals are made from them instead of from the cards.
+    counts = cards.groupBy(*[F.coalesce(c, F.lit("none")).alias(n) for n, c in zip(names, ["age_band", "tag_gender", "constellation"])]).count()
+    return counts.cube(*names).agg(F.sum("count").alias("users")).select(*[F.coalesce(n, F.lit("all")).alias(n) for n in names], "users").filter("users > 0")
+
+
+def audience_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users that an advertiser can reach by age band, gender and sign, with all subtotals."""
+    return reach(user_profile_card(spark, base_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagsmith.functions import tags as tagf
@@ -135,6 +135,37 @@ def tag_refresh(spark: SparkSession, base_dir: str, as_of: dt.date = RUN_DATE) -
     return current_tags(tag_rows(profile_pairs(_changes(spark, base_dir)), as_of))
 
 
+def merge_tags(table: DataFrame, new: DataFrame) -> DataFrame:
+    """The keyed tag table after a run: one row per user, replaced where ``new`` has that user.
+
+    ``new`` holds one row per user, as ``current_tags`` gives; merging it twice changes nothing.
+    """
+    return table.join(new.select("user_id"), "user_id", "left_anti").select(*TAG_COLUMNS).unionByName(new.select(*TAG_COLUMNS))
+
+
+def merge_log(tag_records: DataFrame) -> DataFrame:
+    """What each day's merge does to a tag table that starts empty: users added, changed and unchanged, and its size.
+
+    Each day's rows are reduced to one per user first; a run then compares them with the user's row of an earlier run.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("ts") / 86_400_000).cast("int"))
+    payload = F.struct(*[c for c in TAG_COLUMNS if c not in ("user_id", "constellation", "ts")],
+                       F.coalesce("constellation", F.lit(NOT_FILLED)).alias("constellation"))
+    daily = tag_records.groupBy("user_id", day.alias("day")).agg(F.max_by(payload, F.struct("ts", "sup_ts")).alias("row"))
+    earlier = F.lag("row").over(Window.partitionBy("user_id").orderBy("day"))
+    runs = daily.withColumn("old", earlier).groupBy("day").agg(
+        F.count_if(F.col("old").isNull()).alias("inserted"),
+        F.count_if(F.col("old").isNotNull() & ~F.col("old").eqNullSafe(F.col("row"))).alias("changed"),
+        F.count_if(F.col("old").eqNullSafe(F.col("row"))).alias("unchanged"))
+    # One row per day.
+    return runs.withColumn("total", F.sum("inserted").over(Window.orderBy("day")))
+
+
+def tag_table_merge(spark: SparkSession, base_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Log of the daily merges of new tag rows into the keyed tag table."""
+    return merge_log(tag_rows(profile_pairs(_changes(spark, base_dir)), as_of))
+
+
 def quality_report(tags: DataFrame) -> DataFrame:
     """Five plausibility rules over tag rows, one (rule, checked, failed) row each.
 

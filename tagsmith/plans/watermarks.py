@@ -9,6 +9,7 @@ from tagsmith.functions.json import as_integer
 from tagsmith.operators import cdc
 from tagsmith.operators.watermarks import flag_late
 from tagsmith.plans.settings import PROFILE_LATENESS_MS, RAW_LATENESS_MS
+from tagsmith.plans.tags import profile_pairs
 from tagsmith.sources.tables import Tables
 
 
@@ -52,10 +53,11 @@ def late_rows(changes: DataFrame) -> DataFrame:
     """Rows of both interval joins with their watermark verdict.
 
     The profile join runs a 20 s bound on event time, the order join a 3 s
-    bound on capture time; each replays its own inputs in arrival order.
+    bound on capture time; each replays its own inputs in arrival order and
+    waits for the slower one.
     """
-    prof = flag_late(profile_rows(changes), "ts", PROFILE_LATENESS_MS).withColumn("join", F.lit("user_interval_join"))
-    orders = flag_late(order_rows(changes), "ts", RAW_LATENESS_MS).withColumn("join", F.lit("order_interval_join"))
+    prof = flag_late(profile_rows(changes), "ts", PROFILE_LATENESS_MS, sides=("profile", "supplement")).withColumn("join", F.lit("user_interval_join"))
+    orders = flag_late(order_rows(changes), "ts", RAW_LATENESS_MS, sides=("header", "line")).withColumn("join", F.lit("order_interval_join"))
     return prof.unionByName(orders)
 
 
@@ -69,3 +71,14 @@ def late_data_drop(spark: SparkSession, base_dir: str) -> DataFrame:
 def on_time_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rows that survive the watermark, for comparing batch with stream output."""
     return late_rows(_changes(spark, base_dir)).filter(~F.col("late")).select("join", "side", "msg_id", "ts")
+
+
+def user_tags_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day of the profile change: pairs of the profile join, and those lost because either row is late."""
+    changes = _changes(spark, base_dir)
+    late = flag_late(profile_rows(changes), "ts", PROFILE_LATENESS_MS, sides=("profile", "supplement")).filter("late")
+    profiles, supplements = (late.filter(F.col("side") == side).select(F.col("msg_id").alias(f"{name}_msg_id"), F.lit(1).alias(f"{name}_late"))
+                             for side, name in (("profile", "user"), ("supplement", "sup")))
+    pairs = profile_pairs(changes).join(profiles, "user_msg_id", "left").join(supplements, "sup_msg_id", "left")
+    return pairs.groupBy(F.date_from_unix_date(F.floor(F.col("user_ts") / 86_400_000).cast("int")).alias("day")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.count(F.coalesce("user_late", "sup_late")).alias("dropped"))

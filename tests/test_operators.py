@@ -38,11 +38,13 @@ def test_interval_join_random_matches_brute_force(spark):
     assert got == want
 
 
-def test_prior_max_blocked_equals_plain(spark):
+@pytest.mark.parametrize("spans", [False, True])
+def test_prior_max_blocked_equals_plain(spark, spans):
     rnd = random.Random(3)
     rows = [(i, rnd.choice("ab"), rnd.randint(0, 50), rnd.randint(0, 1000)) for i in range(300)]
     df = spark.createDataFrame(rows, "id int, p string, t int, v int")
-    blocked = prior_max(df, F.col("v"), ["p"], ["t", "id"], F.floor(F.col("t") / 7), "m")
+    blocked = prior_max(df, {"m": F.col("v")}, ["p"], ["t", "id"], F.floor(F.col("t") / 7),
+                        F.floor(F.col("t") / 21) if spans else None)
     got = {r.id: r.m for r in blocked.collect()}
     for i, p, t, v in rows:
         earlier = [v2 for i2, p2, t2, v2 in rows if p2 == p and (t2, i2) < (t, i)]
