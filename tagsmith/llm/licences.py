@@ -30,14 +30,21 @@ TEMPLATES = {
 UNKNOWN = ["All rights reserved. No part of this publication may be reproduced without the prior written permission of the publisher.",
            "This material is licensed under the terms of a separate agreement.", "Use is subject to licence terms.",
            "Licensed under the terms of the accompanying licence file.", "Licensed for internal use only.", "Released under a proprietary license.",
-           "Distributed under the license found in the root directory of this project."]
+           "Distributed under the license found in the root directory of this project.",
+           "All rights reserved.", "Licensed under the License.", "Released under the License.", "Distributed under the License.", "Licensed under the Eclipse Public License, version 2.0.",
+           "This work is licensed under the License.", "This library is licensed under the License.", "This software is released under the License.", "This program is licensed under the License."]
+#: Licence identifiers of one-line SPDX notices, by family.
+SPDX = {"apache": ["Apache-2.0"], "mit": ["MIT"], "bsd": ["BSD-2-Clause", "BSD-3-Clause"], "gpl": ["GPL-2.0-only", "GPL-3.0-or-later"], "lgpl": ["LGPL-2.1-only", "LGPL-3.0-or-later"],
+        "mpl": ["MPL-2.0"], "cc-by": ["CC-BY-3.0", "CC-BY-4.0"], "cc-by-sa": ["CC-BY-SA-4.0"], "cc-by-nc": ["CC-BY-NC-4.0"], "cc0": ["CC0-1.0"],
+        "unknown": ["ISC", "Zlib", "BSL-1.0", "EPL-2.0", "Artistic-2.0", "Unlicense"]}
 NONE = "none"
 
 
 def word_pairs(text: Column) -> Column:
-    """Distinct pairs of successive words in lower case."""
+    """Distinct pairs of successive words in lower case; "license" stands alone, so that a licence of any name has it."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return F.array_distinct(F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b)))
+    pair = lambda a, b: F.when(b.isin("license", "licence"), "license").otherwise(F.concat_ws(" ", a, b))
+    return F.array_distinct(F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), pair))
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
@@ -46,34 +53,48 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 def notices(docs: DataFrame) -> DataFrame:
     """Templates with their family and distinct word pairs."""
-    rows = [F.struct(F.lit(f).alias("family"), F.lit(t).alias("text")) for f, texts in {**TEMPLATES, "unknown": UNKNOWN}.items() for t in texts]
+    texts = {f: [*own, *(f"SPDX-License-Identifier: {i}" for i in SPDX[f])] for f, own in {**TEMPLATES, "unknown": UNKNOWN}.items()}
+    rows = [F.struct(F.lit(f).alias("family"), F.lit(t).alias("text")) for f, own in texts.items() for t in own]
     return docs.sparkSession.range(1).select(F.inline(F.array(*rows))).withColumn("pairs", word_pairs(F.col("text")))
 
 
-def train(docs: DataFrame, most_negatives: int = 4000) -> tuple[list[str], list[str], list[list[float]], list[float], float]:
+def template_match(templates: str, pairs: str, length: Column) -> Column:
+    """The largest share of the shorter text's pairs that a paragraph of `length` pairs has in common with a template.
+
+    A text of fewer than three pairs counts as three: one pair in common is no likeness.
+    """
+    return F.array_max(F.transform(templates, lambda t: F.size(F.array_intersect(t, pairs)) / F.greatest(F.least(F.size(t), length), F.lit(3))))
+
+
+def train(docs: DataFrame, most_negatives: int = 4000, least_likeness: float = 0.4) -> tuple[list[str], list[str], list[list[float]], list[float], float]:
     """Fit the classifier: vocabulary, families, coefficients, intercepts and the least chance that names a family.
 
     Examples are the templates and their parts; counterexamples are at most about `most_negatives` paragraphs of the
-    corpus that share few pairs with any template. A fifth of the parts is held out: the least chance is what 99 of
+    corpus that share few pairs with any template, and less than `least_likeness` of the shorter text: a short notice
+    has few pairs too. The whole notices weigh as much as all counterexamples, few as they are. A fifth of the parts is held out: the least chance is what 99 of
     100 of them reach, so that a paragraph below it is of an unknown family.
     """
     templates = notices(docs)
     size = F.size("pairs")
     # Runs of at least four pairs, or the whole notice.
-    runs = templates.select("family", F.explode(F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(size - 3, F.lit(1))), lambda i: F.array(
-        F.slice("pairs", i, 4), F.slice("pairs", i, 8), F.slice("pairs", i, size))))).alias("pairs")).distinct()
+    runs = templates.select("family", F.col("pairs").alias("notice"), F.explode(F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(size - 3, F.lit(1))), lambda i: F.array(
+        F.slice("pairs", i, 4), F.slice("pairs", i, 8), F.slice("pairs", i, size))))).alias("pairs")).select("family", "pairs", (F.col("pairs") == F.col("notice")).alias("whole")).distinct()
     known = [r[0] for r in templates.select(F.explode("pairs")).distinct().collect()]
     sample = docs.filter(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 30)) < int(min(1.0, most_negatives / 4 / max(1, docs.count())) * (1 << 30)))
     negatives = paragraphs(sample).select(F.lit(NONE).alias("family"), word_pairs(F.col("text")).alias("pairs"))
+    negatives = negatives.join(F.broadcast(templates.agg(F.collect_list("pairs").alias("templates")))).filter(template_match("templates", "pairs", size) < least_likeness).drop("templates")
     negatives = negatives.withColumn("pairs", F.filter("pairs", lambda p: p.isin(known))).filter(F.size("pairs") < 3).limit(most_negatives)
     # Ordinary text also holds single pairs of each notice.
     single = templates.select(F.lit(NONE), F.explode("pairs").alias("p")).select(F.lit(NONE).alias("family"), F.array("p").alias("pairs"))
     empty = templates.select(F.lit(NONE).alias("family"), F.array().cast("array<string>").alias("pairs"))
-    rows = stored(runs.union(negatives).union(single).union(empty), "licence-examples").withColumn("held", (F.col("family") != NONE) & (F.pmod(F.xxhash64("pairs"), F.lit(5)) == 0) & (F.size("pairs") > 4))
+    others = negatives.union(single).union(empty).withColumn("whole", F.lit(False))
+    rows = stored(runs.union(others), "licence-examples").withColumn("held", (F.col("family") != NONE) & ~F.col("whole") & (F.pmod(F.xxhash64("pairs"), F.lit(5)) == 0) & (F.size("pairs") > 4))
+    whole, against = rows.agg(F.count_if("whole"), F.count_if(F.col("family") == NONE)).first()
+    rows = rows.withColumn("weight", F.when(F.col("whole"), against / whole).otherwise(1.0))
     labels = StringIndexer(inputCol="family", outputCol="label").fit(rows)
     vectors = CountVectorizer(inputCol="pairs", outputCol="features", binary=True).fit(rows)
     data = vectors.transform(labels.transform(rows))
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60).fit(data.filter("not held"))
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60, weightCol="weight").fit(data.filter("not held"))
     names = labels.labels
     from pyspark.ml.functions import vector_to_array
     right = model.transform(data.filter("held")).select(F.element_at(vector_to_array("probability"), F.col("label").cast("int") + 1).alias("p"))
@@ -106,7 +127,6 @@ def scan_licences(docs: DataFrame, *, least_match: float = 0.6, least_likeness:
     best = F.array_max(F.array(*(F.struct(chance(f).alias("chance"), F.lit(f).alias("family")) for f in names if f != NONE)))
     templates = F.broadcast(notices(docs).groupBy("family").agg(F.collect_list("pairs").alias("templates")))
     scored = scored.filter(chance(NONE) < 0.5).select("doc_id.doc_id", "paragraph", "length", "pairs", best.alias("best")).select("doc_id", "paragraph", "length", "pairs", "best.*")
-    match = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, "pairs")) / F.least(F.size(t), "length")))
-    matched = scored.join(templates, "family").withColumn("template_match", match)
+    matched = scored.join(templates, "family").withColumn("template_match", template_match("templates", "pairs", F.col("length")))
     named = (F.col("chance") >= least) & (F.col("template_match") >= least_match)
     return matched.filter(F.col("template_match") >= least_likeness).select("doc_id", "paragraph", F.when(named, F.col("family")).otherwise("unknown").alias("family"), "chance", "template_match")

@@ -158,6 +158,16 @@ def test_licences_are_found_and_ordinary_text_is_left_alone(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(100, 1, "mit"), (101, 0, "cc-by-nc"), (104, 0, "gpl")}
 
 
+def test_short_notices_are_found_however_often_they_repeat(spark):
+    pick = random.Random(4)
+    prose = lambda: " ".join(pick.choices("the of and to in is it that was for this with any use terms under all rights version".split(), k=40))
+    expected = {"All rights reserved.": "unknown", "Licensed under the ISC License.": "unknown", "Released under the Example Licence.": "unknown", "SPDX-License-Identifier: Zlib": "unknown",
+                "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: Apache-2.0": "apache", "Released under the MIT License.": "mit"}
+    rows = [(i, prose() + "\n" + notice) for i, notice in enumerate([*expected] * 15)] + [(1000 + i, prose()) for i in range(60)]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(i, 1, family) for i, family in enumerate([*expected.values()] * 15)]
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.limit(0)
     assert packing.pack(none, TOKENIZER).count() == 0
