@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,7 +24,23 @@ SCHEMA = "record_id string, record_type string, target_uri string, date string,
 HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI", "date": "WARC-Date",
            "payload_digest": "WARC-Payload-Digest", "refers_to": "WARC-Refers-To"}
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-MANIFEST = "_files.json"
+#: Each write leaves a list of its archives; a name after a minus is that of an archive it replaces.
+MANIFEST = re.compile(r"_files.*\.json")
+WRITTEN = re.compile(r"part-[0-9a-f]{32}\.warc(\.gz)?")
+
+
+def archives(store: fs.FileSystem, root: str) -> list[fs.FileInfo]:
+    """Archives under a folder: those that any finished write lists, and those from elsewhere.
+
+    Archives of unfinished writes are left out, unless the folder has no list at all, as a copy may lack it.
+    """
+    found = store.get_file_info(fs.FileSelector(root, recursive=True))
+    lists, listed = [x.path for x in found if MANIFEST.fullmatch(x.base_name)], set()
+    for path in lists:
+        with store.open_input_stream(path) as f:
+            listed.update(json.loads(f.read()))
+    return [x for x in found if x.base_name.endswith((".warc", ".warc.gz")) and f"-{x.base_name}" not in listed
+            and (x.base_name in listed or not lists or not WRITTEN.fullmatch(x.base_name))]
 
 
 def header_lines(stream) -> dict[str, str]:
@@ -71,15 +88,8 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[Files]:
         store, root = located(self.folder)
-        found = store.get_file_info(fs.FileSelector(root, recursive=True))
-        named = next((x.path for x in found if x.base_name == MANIFEST), None)
-        kept = None
-        if named:
-            with store.open_input_stream(named) as f:
-                kept = set(json.loads(f.read()))
-        archives = [x for x in found if x.base_name.endswith((".warc", ".warc.gz")) and (kept is None or x.base_name in kept)]
         parts, room = [], 0
-        for x in sorted(archives, key=lambda x: x.path):
+        for x in sorted(archives(store, root), key=lambda x: x.path):
             if not parts or x.size > room:
                 parts.append([])
                 room = self.TASK_BYTES
@@ -132,10 +142,15 @@ class WarcReader(DataSourceReader):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    """Writes an archive for each task; the manifest names the archives of the attempts that counted."""
+    """Writes an archive for each task; a manifest of each write names the archives of the attempts that counted."""
 
-    def __init__(self, folder: str, compress: bool):
+    def __init__(self, folder: str, compress: bool, overwrite: bool):
         self.folder, self.compress = folder, compress
+        self.replaced = []
+        if overwrite:
+            store, root = located(folder)
+            store.create_dir(root, recursive=True)
+            self.replaced = [f"-{x.base_name}" for x in archives(store, root)]
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
         store, root = located(self.folder)
@@ -167,8 +182,8 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages) -> None:
         store, root = located(self.folder)
         store.create_dir(root, recursive=True)
-        with store.open_output_stream(f"{root}/{MANIFEST}") as out:
-            out.write(json.dumps([m.name for m in messages if m is not None]).encode())
+        with store.open_output_stream(f"{root}/_files-{uuid.uuid4().hex}.json") as out:
+            out.write(json.dumps([m.name for m in messages if m is not None] + self.replaced).encode())
 
     def abort(self, messages) -> None:
         """Nothing to undo: without a manifest entry, readers don't see an archive."""
@@ -188,7 +203,7 @@ class WarcSource(DataSource):
         return WarcReader(self.options["path"], schema)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options["path"], self.options.get("compress", "true") == "true")
+        return WarcWriter(self.options["path"], self.options.get("compress", "true") == "true", overwrite)
 
 
 def read_warc(spark: SparkSession, folder: str, columns: str = SCHEMA) -> DataFrame:
@@ -208,7 +223,7 @@ def archive(pages: DataFrame, folder: str, *, least_bytes: int = 100) -> None:
     Equal payloads of at least `least_bytes` bytes are stored once, under the smallest page_id; shorter ones always
     are responses. A null html is an empty payload, a null url leaves its header out, a null page_id is never a
     revisit or referred to; rows that repeat a page_id and payload are of the same type. An empty table gives an
-    empty archive.
+    empty archive. Records that the folder already holds stay; revisits refer to pages of the same call alone.
     """
     spark = pages.sparkSession
     spark.dataSource.register(WarcSource)

@@ -1,5 +1,6 @@
 """Archives, URL rules and vector search on small made-up rows."""
 
+import gzip
 import hashlib
 
 import numpy as np
@@ -26,6 +27,24 @@ def test_archives_return_every_page(spark):
     assert sorted(r.record_id for r in heads.collect()) == ["urn:page:5", "urn:page:9"]
 
 
+def test_later_archives_join_earlier_ones(spark):
+    folder = new_folder(spark, "archive")
+    pages = lambda *ids: spark.createDataFrame([(i, "http://a/", "x") for i in ids], "page_id long, url string, html string")
+    found = lambda: sorted(int(r.record_id.rpartition(":")[2]) for r in warc.read_warc(spark, folder, "record_id string").collect())
+    warc.archive(pages(1, 2), folder)
+    warc.archive(pages(3), folder)
+    assert found() == [1, 2, 3]
+    # Made-up archives: one as an unfinished write leaves it, one from elsewhere.
+    for name, page in ((f"part-{'0' * 32}", 8), ("crawl", 9)):
+        with gzip.open(f"{folder}/{name}.warc.gz", "wb") as f:
+            f.write(f"WARC/1.1\r\nWARC-Record-ID: <urn:page:{page}>\r\nContent-Length: 0\r\n\r\n\r\n\r\n".encode())
+    assert found() == [1, 2, 3, 9]
+    warc.read_warc(spark, folder).filter("record_id = 'urn:page:3'").write.format("warc").mode("overwrite").save(folder)
+    assert found() == [3]
+    warc.archive(pages(4), folder)
+    assert found() == [3, 4]
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://WWW.Example.org/en/1x?q", "https://example.org/en/2", "http://badexample.org/en/1", "http://x.com/de/", "no url", None, "http://org", "http://org/", "a://b.net/?http://example.org/es/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
