@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsmith.llm import jaccard_join, licences, mixing, packing, quality, storage, token_files, url_filter
+from tagsmith.llm import divergence, jaccard_join, licences, minhash, mixing, packing, quality, storage, token_files, url_filter
 
 #: Rules on hosts and path starts of the crawl.
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
@@ -76,3 +76,13 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph that declares a licence, with its family."""
     return licences.scan_licences(table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ, and the terms that set each apart."""
+    return divergence.divergence(table(spark, folder, "documents"))
+
+
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their runs of three words, with the one of each group to keep."""
+    return minhash.minhash_groups(table(spark, folder, "documents"), words=3, percent=85)
