@@ -147,6 +147,7 @@ def minhash_groups(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Dat
     more = confirmed(apart.select(*ordered(col("x.set"), col("y.set"), col("x.n"), col("y.n"))), docs, sets, words, percent, hashes)
 
     roots = components(links.union(more))
+    roots = roots.union(roots.select("root", "root").distinct())
     first = sets.filter("n > 0").groupBy("set").agg(F.min("doc_id").alias("first"), F.count("n").alias("copies"))
     first = stored(first.join(roots.select(col("key").alias("set"), "root"), "set", "left").filter("root is not null or copies > 1").withColumn("root", F.coalesce("root", "set")), "set-firsts")
     least = stored(first.groupBy("root").agg(F.min("first").alias("component_id")), "component-firsts")
