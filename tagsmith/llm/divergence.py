@@ -25,7 +25,7 @@ UNIT = 1_000_000_000
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """Per task, lang, source and term: count, and docs that hold it; a null term for each group that occurs."""
+    """Per task, lang, source and term: count, and docs that hold it; an empty term for each group that occurs."""
 
     def read(batches):
         counts, within, size = defaultdict(Counter), defaultdict(Counter), 0
@@ -35,7 +35,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 held = within[lang, source]
                 n = len(found) + 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * n), pa.array([source] * n), pa.array([None, *(t.decode("utf-8", "replace") for t in found)], pa.string()),
+                    [pa.array([lang] * n), pa.array([source] * n), pa.array(["", *(t.decode("utf-8", "replace") for t in found)], pa.string()),
                      pa.array([0, *found.values()], pa.int64()), pa.array([0, *map(held.__getitem__, found)], pa.int64())], ["lang", "source", "term", "count", "docs"])
 
         for batch in batches:
@@ -55,8 +55,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
 def price(count: Column, total: Column, terms: Column) -> Column:
     """1 + floor(10^9 (count + 5) / (total + 5 terms)), exact for any counts."""
-    whole = lambda x: x.cast("decimal(38,0)")
-    return F.lit(1) + F.call_function("div", whole(count + 5) * F.lit(UNIT).cast("decimal(10,0)"), whole(total + 5 * terms))
+    share = lambda kind: F.call_function("div", (count + 5).cast(kind) * F.lit(UNIT).cast("decimal(10,0)" if "(" in kind else kind), (total + 5 * terms).cast(kind))
+    return F.lit(1) + F.when(count < 1 << 33, share("long")).otherwise(share("decimal(38,0)"))
 
 
 def joint_prices(counts: np.ndarray, prices: list[np.ndarray]) -> np.ndarray:
@@ -124,14 +124,20 @@ def divergence(docs: DataFrame, *, least_docs: int = 30, top: int = 50) -> DataF
     spark, col = docs.sparkSession, F.col
     bound_batches(spark)
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    each = term_counts(docs).repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
-    terms = each.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "count")).alias("uses"))
-    terms = stored(terms.filter(col("term").isNull() | (col("docs") >= least_docs)), "terms")
-    kept = terms.filter("term is not null")
-
-    uses = kept.select("lang", "term", "docs", F.inline("uses"))
+    # Most terms are rare and go before their uses are put together. Both steps read all columns, hence one shuffle.
+    each = term_counts(docs).repartition("lang", "term")
+    often = each.groupBy("lang", "term").agg(F.sum("docs").alias("all_docs"), F.count("source").alias("sources"), F.min("count").alias("least"))
+    often = often.filter(((col("term") == "") | (col("all_docs") >= least_docs)) & (col("sources") > 0) & (col("least") >= 0))
+    often = often.select(col("lang").alias("in"), col("term").alias("use"), "all_docs").hint("shuffle_hash")
+    uses = each.join(often, (col("in") == col("lang")) & (col("use") == col("term"))).groupBy("lang", "term", "all_docs", "source").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    terms = uses.groupBy("lang", "term", col("all_docs").alias("docs")).agg(F.collect_list(F.struct("source", "count", "docs")).alias("uses"))
+    terms = stored(terms, "terms")
+
+    kept = terms.filter("term != ''")
+
+    uses = kept.select("lang", "term", F.inline("uses"))
     size = kept.groupBy("lang").agg(F.count("term").alias("kept"), F.sum(F.aggregate("uses", F.lit(0).cast("long"), lambda a, x: a + x["count"])).alias("lang_total"))
-    groups = terms.filter("term is null").select("lang", F.inline("uses")).drop("count").join(uses.groupBy("lang", "source").agg(F.sum("count").alias("total")), ["lang", "source"], "left")
+    groups = terms.filter("term = ''").select("lang", F.inline("uses")).drop("count").join(uses.groupBy("lang", "source").agg(F.sum("count").alias("total")), ["lang", "source"], "left")
     groups = stored(groups.join(size, "lang", "left").na.fill(0), "sources")
 
     # A row for each source; the result has one for each pair of them.

@@ -3,7 +3,8 @@
 A text's signature holds the smallest value of its shingles under many hash functions. Texts that agree in all minima
 of a band are candidates. Whole signatures then rule out most false candidates, and the shared shingles of the full
 sets decide. Equal texts are one set from the start, and a bucket of similar ones is compared with its most typical
-set first, so that a large group of copies costs a comparison for each different text and not for each pair.
+set alone, so that a large group of copies costs a comparison for each different text and not for each pair. Buckets
+where some sets stay apart from the typical one are left to the exact join on rare shingles.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagsmith.llm.jaccard_join import MIX, components, needed, ordered, set_key, shingle_set, small
+from tagsmith.llm.jaccard_join import MIX, components, near_duplicates, needed, ordered, set_key, shingle_set, small
 from tagsmith.llm.storage import bound_batches, stored
 
 #: Minima that candidates must share at once.
@@ -84,9 +85,25 @@ def signatures(docs: DataFrame, words: int, hashes: int) -> DataFrame:
     return stored(docs.mapInArrow(read, "doc_id long, n long, set long, bands array<long>, signature binary"), "signatures")
 
 
+def texts_of(chosen: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """The shingles and a text of each chosen set."""
+    ids = sets.join(small(stored(chosen.distinct(), "chosen-sets")), "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+
+    def read(batches):
+        for batch in batches:
+            found = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([set_key(s) for s in found], pa.int64()), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())), batch.column(1)], ["set", "shingles", "text"])
+
+    chosen_docs = docs.join(small(stored(ids.select("doc_id"), "chosen-documents")), "doc_id", "left_semi")
+    return chosen_docs.select("doc_id", "text").mapInArrow(read, "set long, shingles array<long>, text string")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int, hashes: int) -> DataFrame:
     """Those pairs (a, b, n, m) whose signatures agree well enough and whose full sets are similar enough."""
-    signs = sets.filter("signature is not null").groupBy("set").agg(F.min("signature").alias("signature"))
+    pairs = stored(pairs.distinct(), "candidate-pairs")
+    # Tables of their own on both sides of a join let Spark split a set that is in many pairs.
+    signs = stored(sets.filter("signature is not null").groupBy("set").agg(F.min("signature").alias("signature")), "set-signatures")
     left, right = (signs.select(F.col("set").alias(x), F.col("signature").alias(f"of_{x}")) for x in "ab")
 
     def alike(batches):
@@ -94,18 +111,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, pe
             first, second = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, hashes) for i in (4, 5))
             yield batch.select([0, 1, 2, 3]).filter(pa.array((first == second).sum(axis=1) >= least_agreement(percent, hashes)))
 
-    likely = pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "n", "m", "of_a", "of_b")
+    likely = pairs.join(left, "a").join(right, "b").select("a", "b", "n", "m", "of_a", "of_b")
     likely = stored(likely.mapInArrow(alike, "a long, b long, n long, m long"), "likely-pairs")
-    keys = likely.select(F.col("a").alias("set")).union(likely.select("b")).distinct()
-    ids = stored(sets.join(keys, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "likely-documents")
-
-    def whole(batches):
-        for batch in batches:
-            found = {set_key(s): s.view(np.int64) for s in (shingle_set(t, words) for t in batch.column(1).to_pylist())}
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["set", "shingles"])
-
-    full = docs.join(small(ids), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(whole, "set long, shingles array<long>")
-    full = stored(full, "likely-sets")
+    full = stored(texts_of(likely.select(F.col("a").alias("set")).union(likely.select("b")), docs, sets, words).select("set", "shingles"), "likely-sets")
     left, right = (full.select(F.col("set").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return stored(likely.join(left, "a").join(right, "b").filter(shared >= needed(F.col("n"), F.col("m"), percent)).select("a", "b"), "confirmed-links")
@@ -141,12 +149,12 @@ def minhash_groups(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Dat
     roots = components(links)
     own = buckets.join(roots.select(col("key").alias("set"), "root"), "set", "left").join(roots.select(col("key").alias("hub"), col("root").alias("hub_root")), "hub", "left")
     own = stored(own.select("band", "set", "n", "hub", F.coalesce("root", "set").alias("root"), F.coalesce("hub_root", "hub").alias("hub_root")), "rooted-buckets")
-    # Only sets that this leaves apart from their bucket's typical one are compared with the others there.
-    x, y = own.filter("root != hub_root").alias("x"), own.filter("set != hub").alias("y")
-    apart = x.join(y, (col("x.band") == col("y.band")) & (col("x.root") != col("y.root")))
-    more = confirmed(apart.select(*ordered(col("x.set"), col("y.set"), col("x.n"), col("y.n"))), docs, sets, words, percent, hashes)
+    # Sets apart from their bucket's typical one may still be linked with others there.
+    apart = stored(own.filter("root != hub_root").select("band").distinct(), "open-buckets")
+    rest = texts_of(own.join(apart, "band", "left_semi").select("set"), docs, sets, words).select(col("set").alias("doc_id"), "text")
+    more = near_duplicates(rest, words=words, percent=percent).filter("doc_id != component_id").select(col("doc_id").alias("a"), col("component_id").alias("b"))
 
-    roots = components(links.union(more))
+    roots = components(links.union(stored(more, "more-links")))
     roots = roots.union(roots.select("root", "root").distinct())
     first = sets.filter("n > 0").groupBy("set").agg(F.min("doc_id").alias("first"), F.count("n").alias("copies"))
     first = stored(first.join(roots.select(col("key").alias("set"), "root"), "set", "left").filter("root is not null or copies > 1").withColumn("root", F.coalesce("root", "set")), "set-firsts")
