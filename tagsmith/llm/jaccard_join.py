@@ -123,11 +123,14 @@ def first_shingles(docs: DataFrame, frequency, words: int, percent: int) -> Data
                      pa.array(np.concatenate([np.arange(x, dtype=np.int32) for x in sizes])), spread(3, np.float32)], names)
 
     entries = stored(docs.mapInArrow(read, "shingle long, set long, n int, position int, rare float"), "first-shingles")
-    # Most shingles are in one set only; they go before anything else is gathered about the others.
-    again = entries.groupBy("shingle").count().filter("count > 1").select("shingle")
-    shared = stored(entries.join(again, "shingle", "left_semi").distinct(), "shared-shingles")
-    groups = shared.groupBy("shingle").agg(F.min(F.struct("rare", "set", "n", "position")).alias("centre"), F.max("set").alias("last"), F.min("set").alias("first"))
-    return stored(shared.join(groups.filter("first < last").select("shingle", "centre"), "shingle").drop("rare"), "centred-shingles")
+    # Most shingles are in one set only and go before anything else is gathered about the others. Each step's two sides
+    # read all columns, so one shuffle serves both.
+    entries = entries.repartition("shingle")
+    again = entries.groupBy("shingle").agg(F.min("set").alias("first"), F.max("set").alias("last"), *[F.min(c).alias(c) for c in ("n", "position", "rare")])
+    again = again.filter("first < last and n >= 0 and position >= 0 and rare >= 0").select("shingle").hint("shuffle_hash")
+    shared = stored(entries.join(again, "shingle", "left_semi").distinct(), "shared-shingles").repartition("shingle")
+    groups = shared.groupBy("shingle").agg(F.min(F.struct("rare", "set", "n", "position")).alias("centre")).hint("shuffle_hash")
+    return stored(shared.join(groups, "shingle").select("shingle", "set", "n", "position", "centre", "rare").drop("rare"), "centred-shingles")
 
 
 def ordered(a: Column, b: Column, n: Column, m: Column) -> list[Column]:
@@ -187,19 +190,34 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def grouped(every: DataFrame, links: DataFrame) -> DataFrame:
+    """Each document's n_shingles and component_id, from its set (doc_id, n, set) and the links (a, b) between sets."""
+    col, sets = F.col, every.filter("doc_id is not null")
+    roots = components(links)
+    roots = roots.union(roots.select("root", "root").distinct())
+    first = sets.filter("n > 0").groupBy("set").agg(F.min("doc_id").alias("first"), F.count("n").alias("copies"))
+    first = stored(first.join(roots.select(col("key").alias("set"), "root"), "set", "left").filter("root is not null or copies > 1").withColumn("root", F.coalesce("root", "set")), "set-firsts")
+    least = stored(first.groupBy("root").agg(F.min("first").alias("component_id")), "component-firsts")
+    # Both sides of a join are tables, so Spark can split a group that holds a large part of all rows.
+    groups = stored(first.join(least, "root").select("set", "component_id"), "set-components")
+    found = every.select("doc_id", "n", F.when(col("doc_id").isNotNull(), col("set")).alias("set")).join(groups, "set", "left")
+    return found.select("doc_id", col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of distinct runs of `words` words have a Jaccard similarity of `percent` or more.
 
     Returns per row of `docs` (doc_id, text): doc_id, n_shingles and component_id, the smallest doc_id that links
     reach, itself included. A text with fewer words is one run; without words, or null, it has an empty set and links
-    with nothing. Equal sets link. Rows that repeat are documents of their own with one id; a null doc_id takes part
-    and never names a group of others; an empty table gives no rows; other columns are ignored. Sets and shingles are
-    told apart by 64-bit hashes.
+    with nothing. Equal sets link. Rows that repeat are documents of their own with one id; a row with a null doc_id
+    links with nothing and has no component_id; an empty table gives no rows; other columns are ignored. Sets and
+    shingles are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
     bound_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    sets, frequency = sets_of(docs, words)
+    every, frequency = sets_of(docs, words)
+    docs, sets = docs.filter("doc_id is not null"), every.filter("doc_id is not null")
     frequency = spark.sparkContext.broadcast(frequency)
     shared = first_shingles(docs, frequency, words, percent)
     fits = lambda n, p, m, q: (n - p >= needed(n, m, percent)) & (m - q >= needed(n, m, percent))
@@ -215,12 +233,7 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
     apart = x.join(y, (col("x.shingle") == col("y.shingle")) & (col("x.root") != col("y.root")) & fits(col("x.n"), col("x.position"), col("y.n"), col("y.position")))
     more = linked(apart.select(*ordered(col("x.set"), col("y.set"), col("x.n"), col("y.n"))), docs, sets, frequency, words, percent)
 
-    roots = components(links.union(more))
-    rooted = sets.join(roots.select(col("key").alias("set"), "root"), "set", "left").withColumn("root", F.coalesce("root", "set"))
-    first = rooted.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("first"))
-    # An empty set has no group.
-    rooted = rooted.withColumn("root", F.when(col("n") > 0, col("root")))
-    return rooted.join(first, "root", "left").select("doc_id", col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"))
+    return grouped(every, links.union(more))
 
 
 def without_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:

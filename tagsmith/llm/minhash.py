@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagsmith.llm.jaccard_join import MIX, components, near_duplicates, needed, ordered, set_key, shingle_set, small
+from tagsmith.llm.jaccard_join import MIX, components, grouped, near_duplicates, needed, ordered, set_key, shingle_set, small
 from tagsmith.llm.storage import bound_batches, stored
 
 #: Minima that candidates must share at once.
@@ -154,13 +154,5 @@ def minhash_groups(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Dat
     rest = texts_of(own.join(apart, "band", "left_semi").select("set"), docs, sets, words).select(col("set").alias("doc_id"), "text")
     more = near_duplicates(rest, words=words, percent=percent).filter("doc_id != component_id").select(col("doc_id").alias("a"), col("component_id").alias("b"))
 
-    roots = components(links.union(stored(more, "more-links")))
-    roots = roots.union(roots.select("root", "root").distinct())
-    first = sets.filter("n > 0").groupBy("set").agg(F.min("doc_id").alias("first"), F.count("n").alias("copies"))
-    first = stored(first.join(roots.select(col("key").alias("set"), "root"), "set", "left").filter("root is not null or copies > 1").withColumn("root", F.coalesce("root", "set")), "set-firsts")
-    least = stored(first.groupBy("root").agg(F.min("first").alias("component_id")), "component-firsts")
-    # Each join has a shuffle of its own, so Spark can split a group that holds a large part of all rows.
-    groups = stored(first.join(least, "root").select("set", "component_id"), "set-components")
-    found = every.select("doc_id", "n", F.when(col("doc_id").isNotNull(), col("set")).alias("set")).join(groups, "set", "left")
-    found = found.select("doc_id", col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = grouped(every, links.union(stored(more, "more-links")))
     return found.withColumn("kept", F.coalesce(col("doc_id") == col("component_id"), F.lit(True)))

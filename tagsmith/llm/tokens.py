@@ -58,7 +58,7 @@ class Encoder:
     def words(self, texts: pa.Array) -> list[bytes]:
         words = pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
         each = words.flatten().dictionary_encode()
-        distinct = each.dictionary.to_pylist()
+        distinct = each.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times as fast as to_pylist
         found = list(map(self.known.get, distinct))
         new = [i for i, ids in enumerate(found) if ids is None]
         if len(self.known) + len(new) > MOST_WORDS:

@@ -98,6 +98,13 @@ def test_near_duplicates_equal_all_pairs(docs, words, percent):
     assert len(set(root.values())) < len(root)
 
 
+def test_rows_without_an_id_link_with_nothing(docs):
+    texts = docs.filter("doc_id in (0, 3, 6)").selectExpr("if(doc_id = 3, doc_id, null) as doc_id", "text")
+    found = jaccard_join.near_duplicates(texts).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == {(3, 3): 1, (None, None): 2}
+    assert jaccard_join.without_near_duplicates(texts).count() == 3
+
+
 def test_one_document_of_each_group_stays(docs):
     again = docs.union(docs.filter("doc_id = -9"))
     kept = jaccard_join.without_near_duplicates(again)
