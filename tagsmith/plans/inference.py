@@ -19,9 +19,11 @@ from tagsmith.plans import logs as logplans
 from tagsmith.plans import orders as orderplans
 from tagsmith.plans import tags as tagplans
 from tagsmith.plans.settings import RUN_DATE, run_midnight_ms
+from tagsmith.sources.keyed import exists, kept_table, work_folder
 from tagsmith.sources.tables import Tables
 
 BEHAVIOUR_COLUMNS = ["uid", "ts", "action", "category", "fact_id"]
+BEHAVIOUR_TYPES = "uid long, ts timestamp, action string, category string, fact_id string"
 LOOKBACK_DAYS = 30
 
 
@@ -63,22 +65,45 @@ def lookback(facts: DataFrame, as_of: dt.date = RUN_DATE, days: int = LOOKBACK_D
     return facts.filter((ms >= start) & (ms < end))
 
 
-def behaviour_lookback(spark: SparkSession, base_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
-    """Behaviour of the 30 days before the run date."""
-    return lookback(behaviour_facts(spark, base_dir), as_of)
-
-
 def write_behaviour_table(facts: DataFrame, path: str) -> None:
-    """Append behaviour partitioned by day, so daily runs read only their 30 partitions."""
-    facts.withColumn("day", utc_date(F.unix_millis("ts"))).write.mode("append").partitionBy("day").parquet(path)
+    """Write behaviour partitioned by day, so daily runs read only their 30 partitions; a day written again is replaced."""
+    days = facts.withColumn("day", utc_date(F.unix_millis("ts"))).filter("day is not null")
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
 def read_behaviour_window(spark: SparkSession, path: str, as_of: dt.date = RUN_DATE,
                           days: int = LOOKBACK_DAYS) -> DataFrame:
     """The look-back window of a day-partitioned behaviour table (partition pruning on ``day``)."""
-    first = as_of - dt.timedelta(days=days + 1)
-    df = spark.read.parquet(path).filter((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(as_of)))
-    return lookback(df, as_of, days).select(*BEHAVIOUR_COLUMNS)
+    table = spark.read.schema(BEHAVIOUR_TYPES + ", day date").parquet(path)
+    return table.filter((F.col("day") >= F.lit(as_of - dt.timedelta(days=days))) & (F.col("day") < F.lit(as_of))).select(*BEHAVIOUR_COLUMNS)
+
+
+def behaviour_lookback(spark: SparkSession, base_dir: str, as_of: dt.date = RUN_DATE, path: str | None = None) -> DataFrame:
+    """Behaviour of the 30 days before the run date, from the day-partitioned table at ``path`` (a new one without it)."""
+    path = path or work_folder(spark, "behaviour-days")
+    write_behaviour_table(behaviour_facts(spark, base_dir), path)
+    return read_behaviour_window(spark, path, as_of)
+
+
+def roll_window(spark: SparkSession, behaviour_path: str, path: str, as_of: dt.date = RUN_DATE, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """How often each user did what in which category in the ``days`` before ``as_of``: uid, category, action, n.
+
+    The counts of every run stay at ``path``. A run adds the newest day to those of the day before and takes away the
+    day that leaves the window, so it reads two days of behaviour; the first run reads them all.
+    """
+    key, yesterday = ["uid", "category", "action"], as_of - dt.timedelta(days=1)
+    table = spark.read.schema(BEHAVIOUR_TYPES + ", day date").parquet(behaviour_path)
+    kinds = "uid long, category string, action string, n long"
+    if not exists(spark, f"{path}/as_of={yesterday}"):
+        first = F.col("day") >= F.lit(as_of - dt.timedelta(days=days))
+        parts = table.filter(first & (F.col("day") < F.lit(as_of))).select(*key, F.lit(1).cast("long").alias("n"))
+    else:
+        before = spark.read.schema(kinds).parquet(f"{path}/as_of={yesterday}")
+        leaving = yesterday - dt.timedelta(days=days)
+        moved = table.filter(F.col("day").isin(yesterday, leaving))
+        parts = before.select(*key, "n").unionByName(moved.select(*key, F.when(F.col("day") == F.lit(leaving), -1).otherwise(1).cast("long").alias("n")))
+    parts.groupBy(*key).agg(F.sum("n").alias("n")).filter("n != 0").write.mode("overwrite").parquet(f"{path}/as_of={as_of}")
+    return spark.read.schema(kinds).parquet(f"{path}/as_of={as_of}")
 
 
 def gender_inference(spark: SparkSession, base_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
@@ -204,6 +229,16 @@ def user_info_current(spark: SparkSession, base_dir: str) -> DataFrame:
     return cdc.user_info_current(cdc.parse_changes(Tables(spark, base_dir).cdc_events))
 
 
+def current_profiles(spark: SparkSession, base_dir: str, path: str | None = None, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """The keyed profile table at ``path`` (a new one without it) after a merge of the current profiles."""
+    return kept_table(user_info_current(spark, base_dir), path or work_folder(spark, "profile-table"), "id", as_of.isoformat(), ("ts",))
+
+
+def profile_cards(spark: SparkSession, base_dir: str, path: str | None = None, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """The keyed card table at ``path`` (a new one without it) after a merge of the current cards."""
+    return kept_table(user_profile_card(spark, base_dir, as_of), path or work_folder(spark, "card-table"), "uid", as_of.isoformat())
+
+
 def profile_tag_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users whose tag row is missing, older than their profile, or left over from a deleted account."""
     profiles = user_info_current(spark, base_dir).select("id", F.col("ts").alias("profile_ts"), F.lit(True).alias("current"))

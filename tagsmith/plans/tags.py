@@ -11,6 +11,7 @@ from tagsmith.functions import tags as tagf
 from tagsmith.operators.cdc import parse_changes, user_info_rows, user_sup_rows
 from tagsmith.operators.joins import interval_join
 from tagsmith.plans.settings import PROFILE_JOIN_MS, RUN_DATE
+from tagsmith.sources.keyed import kept_table, merge_history, merge_rows, work_folder
 from tagsmith.sources.tables import Tables
 
 TAG_COLUMNS = ["user_id", "login_name", "name", "phone", "email", "age", "age_group", "gender",
@@ -135,35 +136,78 @@ def tag_refresh(spark: SparkSession, base_dir: str, as_of: dt.date = RUN_DATE) -
     return current_tags(tag_rows(profile_pairs(_changes(spark, base_dir)), as_of))
 
 
-def merge_tags(table: DataFrame, new: DataFrame) -> DataFrame:
-    """The keyed tag table after a run: one row per user, replaced where ``new`` has that user.
-
-    ``new`` holds one row per user, as ``current_tags`` gives; merging it twice changes nothing.
-    """
-    return table.join(new.select("user_id"), "user_id", "left_anti").select(*TAG_COLUMNS).unionByName(new.select(*TAG_COLUMNS))
+def refreshed_tag_table(spark: SparkSession, base_dir: str, path: str | None = None, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """The keyed tag table at ``path`` (a new one without it) after a merge of the current tags."""
+    return kept_table(tag_refresh(spark, base_dir, as_of), path or work_folder(spark, "tag-table"), "user_id", as_of.isoformat(), ("ts",))
 
 
-def merge_log(tag_records: DataFrame) -> DataFrame:
-    """What each day's merge does to a tag table that starts empty: users added, changed and unchanged, and its size.
+def merge_days(tag_records: DataFrame, path: str) -> None:
+    """Merge each UTC day's tag rows into the keyed tag table at ``path``, one run per day in date order.
 
-    Each day's rows are reduced to one per user first; a run then compares them with the user's row of an earlier run.
+    A run reduces its day's rows to one per user, then replaces those users' rows and no others.
     """
-    day = F.date_from_unix_date(F.floor(F.col("ts") / 86_400_000).cast("int"))
-    payload = F.struct(*[c for c in TAG_COLUMNS if c not in ("user_id", "constellation", "ts")],
-                       F.coalesce("constellation", F.lit(NOT_FILLED)).alias("constellation"))
-    daily = tag_records.groupBy("user_id", day.alias("day")).agg(F.max_by(payload, F.struct("ts", "sup_ts")).alias("row"))
-    earlier = F.lag("row").over(Window.partitionBy("user_id").orderBy("day"))
-    runs = daily.withColumn("old", earlier).groupBy("day").agg(
-        F.count_if(F.col("old").isNull()).alias("inserted"),
-        F.count_if(F.col("old").isNotNull() & ~F.col("old").eqNullSafe(F.col("row"))).alias("changed"),
-        F.count_if(F.col("old").eqNullSafe(F.col("row"))).alias("unchanged"))
-    # One row per day.
-    return runs.withColumn("total", F.sum("inserted").over(Window.orderBy("day")))
+    spark, folder = tag_records.sparkSession, f"{path}-days"
+    day = tagf.utc_date(F.col("ts"))
+    payload = F.struct(*[c for c in TAG_COLUMNS if c != "user_id"])
+    daily = tag_records.groupBy(day.alias("day"), "user_id").agg(F.max_by(payload, F.struct("ts", "sup_ts")).alias("r"))
+    daily = daily.select("day", "user_id", *[F.col(f"r.{c}").alias(c) for c in TAG_COLUMNS if c != "user_id"])
+    daily.withColumn("constellation", F.coalesce("constellation", F.lit(NOT_FILLED))).write.partitionBy("day").parquet(folder)
+    daily = spark.read.schema(daily.schema).parquet(folder)
+    newest = None
+    for (date,) in daily.select("day").distinct().orderBy("day").collect():
+        newest = merge_rows(daily.filter(F.col("day") == date).select(*TAG_COLUMNS), path, "user_id", date.isoformat(), buckets=4, ignore=("ts",), newest=newest)
 
 
 def tag_table_merge(spark: SparkSession, base_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
     """Log of the daily merges of new tag rows into the keyed tag table."""
-    return merge_log(tag_rows(profile_pairs(_changes(spark, base_dir)), as_of))
+    path = work_folder(spark, "tag-table")
+    merge_days(tag_rows(profile_pairs(_changes(spark, base_dir)), as_of), path)
+    return merge_history(spark, path).select(F.col("run").cast("date").alias("day"), "inserted", "changed", "unchanged", "total")
+
+
+WATCHED_TAGS = ("age_group", "gender", "constellation")
+
+
+def tag_spread(tag_records: DataFrame) -> DataFrame:
+    """Per UTC day with tag rows, tag and value held that day: day, place (1 for the first day), tag, value, users, everyone.
+
+    Only changes are counted: a user whose tag changes takes one from the old value and gives one to the new. Running
+    sums of these make each day's spread, without a copy of all tags per day.
+    """
+    day, order = tagf.utc_date(F.col("ts")), Window.partitionBy("user_id").orderBy("day")
+    tags = F.struct(F.coalesce("age_group", F.lit("none")).alias("age_group"), F.coalesce("gender", F.lit("none")).alias("gender"),
+                    F.coalesce("constellation", F.lit(NOT_FILLED)).alias("constellation"))
+    daily = tag_records.groupBy("user_id", day.alias("day")).agg(F.max_by(tags, F.struct("ts", "sup_ts")).alias("new"))
+    steps = [F.struct(F.lit(t).alias("tag"), F.col(f"{side}.{t}").alias("value"), F.lit(sign).alias("step"))
+             for t in WATCHED_TAGS for side, sign in (("old", -1), ("new", 1))]
+    changes = daily.withColumn("old", F.lag("new").over(order)).select("day", F.inline(F.array(*steps))).filter("value is not null")
+    changes = changes.groupBy("day", "tag", "value").agg(F.sum("step").alias("step"))
+    # From here on there is a row per day and value.
+    days = changes.select("day").distinct().select(
+        "day", F.row_number().over(Window.orderBy("day")).alias("place"), F.count("day").over(Window.partitionBy()).alias("last"))
+    held = Window.partitionBy("tag", "value").orderBy("place")
+    runs = changes.join(days, "day").select(
+        "tag", "value", "place", "last", F.sum("step").over(held.rowsBetween(Window.unboundedPreceding, 0)).alias("users"),
+        F.lead("place").over(held).alias("until"))
+    every = runs.filter("users > 0").withColumn("place", F.explode(F.sequence("place", F.coalesce(F.col("until") - 1, F.col("last").cast("int")))))
+    every = every.withColumn("everyone", F.sum("users").over(Window.partitionBy("tag", "place")))
+    return every.join(days.select("day", "place"), "place").select("day", "place", "tag", "value", "users", "everyone")
+
+
+def tag_result_drift(spark: SparkSession, base_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """How users spread over age groups, genders and signs by day; shares that moved by more than half since the day before."""
+    spread = tag_spread(tag_rows(profile_pairs(_changes(spark, base_dir)), as_of))
+    order = Window.partitionBy("tag", "value").orderBy("place")
+    next_day = F.lag("place").over(order) == F.col("place") - 1
+    users, everyone = (F.coalesce(F.when(next_day, F.lag(c).over(order)), F.lit(0)) for c in ("users", "everyone"))
+    rows = spread.withColumns({"old_users": users, "old_everyone": everyone})
+    whole = lambda a, b: F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
+    now, then = whole("users", "old_everyone"), whole("old_users", "everyone")
+    first = F.col("place") == 1
+    return rows.select(
+        "day", "tag", "value", "users", (F.col("users") / F.col("everyone")).alias("share"),
+        F.when(~first, F.when(F.col("old_users") > 0, F.col("old_users") / F.nullif("old_everyone", F.lit(0))).otherwise(0.0)).alias("previous"),
+        F.when(first, False).otherwise((F.col("old_users") == 0) | (F.abs(now - then) * 2 > then)).alias("alert"))
 
 
 def quality_report(tags: DataFrame) -> DataFrame:
@@ -204,13 +248,18 @@ def tag_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_report(user_tags(spark, base_dir))
 
 
-def csv_export(spark: SparkSession, base_dir: str, cap: int = 99_999) -> DataFrame:
-    """The current tag rows with the smallest user ids, at most ``cap``, in id order."""
-    return tag_refresh(spark, base_dir).orderBy("user_id").limit(cap)
+def csv_export(spark: SparkSession, base_dir: str, cap: int = 99_999, path: str | None = None) -> DataFrame:
+    """The current tag rows with the smallest user ids, at most ``cap``, in id order, as one CSV file; returned as read from it."""
+    path = path or work_folder(spark, "tag-export")
+    rows = tag_refresh(spark, base_dir).orderBy("user_id").limit(cap)
+    write_csv_export(rows, path)
+    # Any null mark but the empty text tells missing fields from empty ones.
+    options = {"header": True, "multiLine": True, "escape": '"', "nullValue": "\0"}
+    return spark.read.schema(rows.schema).options(**options).csv(path).orderBy("user_id")
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
-    """One CSV file with a header; nulls as empty fields, quoting as needed."""
+    """One CSV file with a header; nulls as empty fields, empty texts as ``""``, quotes doubled."""
     (df.coalesce(1).write.option("header", "true").option("encoding", "UTF-8")
-     .option("nullValue", "").option("emptyValue", '""')
+     .option("nullValue", "").option("emptyValue", '""').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))

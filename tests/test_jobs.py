@@ -14,23 +14,6 @@ def utc_day(ms):
     return (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)).date()
 
 
-def test_daily_merges_end_in_the_current_tags(spark):
-    # Tag rows made up for the test.
-    row = lambda user, ts, sup_ts, name, sign: (user, name, name, None, None, 30, "30-34", "F", "170.0", None, sign, ts, sup_ts)
-    day = 86_400_000
-    rows = [row(1, 5, 1, "a", "x"), row(1, 9, 1, "b", "x"), row(2, 5, 1, "c", None), row(1, day, 1, "b", "x"), row(3, day + 1, 1, "d", "x"),
-            row(3, day + 1, 2, "e", "x"), row(1, 3 * day, 1, "z", "x"), row(2, 3 * day, 1, "c", None)]
-    kinds = "user_id long, login_name string, name string, phone string, email string, age int, age_group string, gender string, height_cm string, weight_kg string, constellation string, ts long, sup_ts long"
-    records = spark.createDataFrame(rows, kinds)
-    log = [tuple(r) for r in tags.merge_log(records).orderBy("day").collect()]
-    d = lambda n: dt.date(1970, 1, 1 + n)
-    assert log == [(d(0), 2, 0, 0, 2), (d(1), 1, 0, 1, 3), (d(3), 0, 1, 1, 3)]
-    table = tags.current_tags(records.limit(0))
-    for n in (0, 1, 3, 3):
-        table = tags.merge_tags(table, tags.current_tags(records.filter(F.floor(F.col("ts") / day) == n)))
-    assert sorted(table.collect()) == sorted(tags.current_tags(records).collect())
-
-
 def test_late_pairs_wait_for_the_slower_side(spark, small_dir):
     rows = watermarks.profile_rows(cdc.parse_changes(Tables(spark, small_dir).cdc_events)).collect()
     newest, late = {}, set()
