@@ -13,6 +13,8 @@ PROFILE_JOIN_MS = 30 * 60 * 1000
 ORDER_JOIN_MS = 2 * 60 * 1000
 PROFILE_LATENESS_MS = 20_000
 RAW_LATENESS_MS = 3_000
+# Page-log records may arrive two days late.
+LOG_LATENESS_MS = 3 * 86_400_000
 SNAPSHOT_WINDOW_MS = 2 * 60 * 1000
 
 # Database whose change log is captured.
