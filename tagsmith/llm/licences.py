@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagsmith.llm.storage import stored
@@ -110,7 +110,8 @@ def scan_licences(docs: DataFrame, *, least_match: float = 0.6, least_likeness:
     pairs or more. Other text that the classifier takes for a licence is `unknown` if it shares at least
     `least_likeness` with a notice; with less, it is ordinary text.
 
-    Returns doc_id, paragraph (from 0), family, chance and template_match, a row for each such paragraph. Null and
+    Lines are paragraphs; those of a wrapped notice are put together. Returns doc_id, paragraph and last_paragraph (from
+    0), family, chance and template_match, a row for each notice. Null and
     empty texts have none; rows that repeat give repeated findings; an empty table gives no rows.
     """
     docs = docs.select("doc_id", "text")
@@ -126,7 +127,22 @@ def scan_licences(docs: DataFrame, *, least_match: float = 0.6, least_likeness:
     chance = lambda name: F.element_at("powers", names.index(name) + 1) / F.col("total")
     best = F.array_max(F.array(*(F.struct(chance(f).alias("chance"), F.lit(f).alias("family")) for f in names if f != NONE)))
     templates = F.broadcast(notices(docs).groupBy("family").agg(F.collect_list("pairs").alias("templates")))
-    scored = scored.filter(chance(NONE) < 0.5).select("doc_id.doc_id", "paragraph", "length", "pairs", best.alias("best")).select("doc_id", "paragraph", "length", "pairs", "best.*")
+    scored = scored.filter(chance(NONE) < 0.5).select("doc_id", "paragraph", "length", "pairs", best.alias("best")).select("doc_id", "paragraph", "length", "pairs", "best.*")
     matched = scored.join(templates, "family").withColumn("template_match", template_match("templates", "pairs", F.col("length")))
     named = (F.col("chance") >= least) & (F.col("template_match") >= least_match)
-    return matched.filter(F.col("template_match") >= least_likeness).select("doc_id", "paragraph", F.when(named, F.col("family")).otherwise("unknown").alias("family"), "chance", "template_match")
+    lines = matched.filter(F.col("template_match") >= least_likeness).select("doc_id", "paragraph", F.when(named, F.col("family")).alias("family"), "chance", "template_match")
+    return whole_notices(lines).select("doc_id.doc_id", "paragraph", "last_paragraph", "family", "chance", "template_match")
+
+
+def whole_notices(lines: DataFrame, most_between: int = 2) -> DataFrame:
+    """Put the lines of each wrapped notice together: lines at most `most_between` lines apart that name one family, or none.
+
+    The line with the best match speaks for the notice; one without any named line is `unknown`.
+    """
+    order = Window.partitionBy("doc_id").orderBy("paragraph")
+    named = F.last("family", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce((F.col("paragraph") - F.lag("paragraph").over(order) > most_between + 1) | (F.col("family") != named), F.lit(False))
+    parts = lines.withColumn("starts", starts.cast("int")).withColumn("notice", F.sum("starts").over(order))
+    best = F.max(F.struct(F.col("family").isNotNull().alias("named"), "template_match", "chance", "family")).alias("best")
+    found = parts.groupBy("doc_id", "notice").agg(F.min("paragraph").alias("paragraph"), F.max("paragraph").alias("last_paragraph"), best)
+    return found.select("doc_id", "paragraph", "last_paragraph", F.coalesce("best.family", F.lit("unknown")).alias("family"), "best.chance", "best.template_match")

@@ -73,6 +73,8 @@ def balanced(sizes: DataFrame, targets: DataFrame, most: float, steps: int = 40)
         state = state.drop("off")
         if worst is None or worst < 1e-6:
             break
+    else:
+        raise ArithmeticError(f"after {steps} steps a source is still {worst:.1%} off its target")
     return state
 
 

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagsmith.llm.storage import bound_batches
+from tagsmith.llm.storage import bound_batches, stored
 
 #: Weights; n-grams share them by hash.
 SIZE = 1 << 18
@@ -95,6 +95,19 @@ def train_quality(labelled: DataFrame, *, most_rows: int = 5_000, passes: int =
     return weights, bias
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, *, most_rows: int = 5_000) -> DataFrame:
+    """Text and quality of about `most_rows` of the documents (doc_id, text) that `labels` (doc_id, quality) covers.
+
+    They are chosen by their ids alone, from all that have a label, before any text moves. Labels of other documents,
+    null ids and null labels don't count.
+    """
+    found = stored(docs.select("doc_id").join(labels.filter("quality is not null").select("doc_id", "quality"), "doc_id").distinct(), "labelled-documents")
+    share = most_rows / max(1, found.count())
+    if share < 1:
+        found = found.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return docs.select("doc_id", "text").join(F.broadcast(found), "doc_id").select("text", "quality")
+
+
 def quality_score(text: Column, model: tuple[np.ndarray, float]) -> Column:
     """Chance (0 to 1) that a whole text is good; an empty or null one is scored by the bias alone."""
     weights, bias = model[0].astype(np.float32), model[1]

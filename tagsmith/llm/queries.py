@@ -54,11 +54,7 @@ def held_out(doc_id) -> F.Column:
 def quality_model(spark: SparkSession, docs: DataFrame, folder: str):
     """A classifier trained on the labelled documents that aren't held out."""
     labels = table(spark, folder, "labels").select("doc_id", "quality").filter(~held_out(F.col("doc_id")))
-    # As many labels as training needs, so that few texts move.
-    labels = labels.filter(F.col("quality").isNotNull())
-    share = 8000 / max(1, labels.count())
-    labels = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30)))
-    return quality.train_quality(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "quality"))
+    return quality.train_quality(quality.labelled_sample(docs, labels))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

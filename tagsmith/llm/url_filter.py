@@ -46,6 +46,10 @@ class Bloom:
         return found
 
 
+class TooLarge(ValueError):
+    """A filter that tasks shouldn't have to hold."""
+
+
 def unsigned(values) -> np.ndarray:
     return np.asarray(values, np.int64).view(np.uint64)
 
@@ -66,7 +70,7 @@ def build_level(keys: DataFrame, depth: int, rate: float) -> Bloom:
     count = keys.count()
     size = max(1, int(np.ceil(-count * np.log(rate) / np.log(2) ** 2 / 64)))
     if size * 8 > MOST_BYTES:
-        raise ValueError(f"a filter of {count} keys takes {size * 8} bytes, more than {MOST_BYTES}")
+        raise TooLarge(f"a filter of {count} keys takes {size * 8} bytes, more than {MOST_BYTES}")
     level = Bloom(depth, np.zeros(size, np.uint64), min(24, max(1, round(-np.log2(rate)))))
 
     def set_bits(batches):
@@ -109,6 +113,16 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), UPPER, LOWER), part(2)
 
 
+def joined_verdicts(found: DataFrame, rules: DataFrame, unlisted: str) -> DataFrame:
+    """The same verdicts by a join with the rules, for lists whose filters are too large for a task's memory."""
+    # A rule listed twice blocks if either row does.
+    rules = rules.dropna().groupBy(F.col("rule").alias("_key")).agg(F.max("verdict").alias("verdict"))
+    keys = found.filter("url is not null").select("url", F.explode("_keys").alias("_key")).distinct()
+    best = keys.join(rules, "_key").groupBy("url").agg(F.max(F.struct(F.length("_key").alias("n"), F.col("_key").alias("rule"), "verdict")).alias("_best"))
+    return found.drop("_keys").join(best.withColumnRenamed("url", "_url"), F.col("url") == F.col("_url"), "left").withColumns(
+        {"rule": F.col("_best.rule"), "verdict": F.coalesce("_best.verdict", F.lit(unlisted))}).drop("_url", "_best")
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, *, unlisted: str = "allow") -> DataFrame:
     """Add host, path, rule and verdict to `pages` by their column url.
 
@@ -116,7 +130,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, unlisted: str = "allow") -
     fits its host and all subdomains where the path starts with the rule's; the longest one wins. URLs that no rule
     fits get `unlisted`. Every host suffix and path start of the corpus that could be a rule is a key of the
     universe; a cascade for each verdict says which ones are. A null URL, or one without `://`, has an empty host and
-    path and fits no rule; rows that repeat are judged alike; a rule listed with both verdicts blocks.
+    path and fits no rule; rows that repeat are judged alike; a rule listed with both verdicts blocks. Columns of `pages`
+    named host, path, rule or verdict are replaced. Lists too long for filters in memory are joined instead.
     """
     host, path = host_and_path(F.col("url"))
     # Rules have few distinct path lengths; only path starts of these lengths can be rules.
@@ -128,7 +143,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, unlisted: str = "allow") -
     found = pages.withColumns({"host": host, "path": path})
     found = found.withColumn("_keys", F.when(F.col("host") != "", keys).otherwise(F.array().cast("array<string>")))
     universe = found.select(F.explode("_keys").alias("key"))
-    levels = {v: build_cascade(rules.filter(F.col("verdict") == v).select(F.col("rule").alias("key")), universe) for v in ("block", "allow")}
+    try:
+        levels = {v: build_cascade(rules.filter(F.col("verdict") == v).select(F.col("rule").alias("key")), universe) for v in ("block", "allow")}
+    except TooLarge:
+        return joined_verdicts(found, rules, unlisted)
 
     @F.pandas_udf("array<string>")
     def verdicts(first: pd.Series, second: pd.Series) -> pd.Series:

@@ -175,6 +175,46 @@ def test_short_notices_are_found_however_often_they_repeat(spark):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(i, 1, family) for i, family in enumerate([*expected.values()] * 15)]
 
 
+WRAPPED = {
+    "gpl": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software.""",
+    "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met: Redistributions of source code must retain the above copyright notice.""",
+}
+
+
+def test_wrapped_notices_are_one_finding_each(spark):
+    pick = random.Random(6)
+    prose = lambda: "\n".join(" ".join(pick.choices("the of and to in is it that was for this with any use terms under".split(), k=12)) for _ in range(5))
+    rows = [(i, prose()) for i in range(60)] + [(100 + i, f"{prose()}\n{text}\n{prose()}") for i, text in enumerate(WRAPPED.values())]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(100 + i, family) for i, family in enumerate(WRAPPED)]
+    assert all(4 < r.paragraph + 2 and r.last_paragraph > r.paragraph for r in found)
+
+
+def test_labels_are_drawn_from_those_that_documents_have(spark):
+    docs = spark.createDataFrame([(i, f"t{i}") for i in range(300)], "doc_id long, text string")
+    labels = spark.range(0, 100_000, 10).selectExpr("id as doc_id", "1 as quality")
+    assert quality.labelled_sample(docs, labels, most_rows=50).count() == 30
+    assert 5 <= quality.labelled_sample(docs, labels, most_rows=15).count() <= 25
+
+
+def test_a_mix_that_misses_its_targets_is_an_error(docs):
+    sizes = docs.limit(0).selectExpr("source as key", "part as size", "doc_id as count")
+    sizes = docs.sparkSession.createDataFrame([("a", 3, 10), ("a", 50, 4)], sizes.schema)
+    targets = docs.sparkSession.createDataFrame([("a", 230.0, 14, 400.0)], "key string, source_size double, documents long, target double")
+    with pytest.raises(ArithmeticError, match="off its target"):
+        mixing.balanced(sizes, targets, 2, steps=1)
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.limit(0)
     assert packing.pack(none, TOKENIZER).count() == 0

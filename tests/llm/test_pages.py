@@ -74,3 +74,14 @@ def test_top_k_equals_all_products(spark):
         scores = vectors @ vectors[q]
         expected = [i for i in np.lexsort((np.arange(700), -scores)) if i != q][:7]
         assert [(r.rank, r.vec_id, r.score) for r in found if r.query_id == q] == [(n + 1, i, scores[i]) for n, i in enumerate(expected)]
+
+
+def test_lists_too_long_for_filters_are_joined(spark, monkeypatch):
+    urls = ["http://a.example.org/en/x", "http://a.example.org/en/x", "http://example.org/", "http://b.net/de/1", None, "no url", "http://c.com/"]
+    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, rule string")
+    rules = spark.createDataFrame([("org/", "allow"), ("example.org/en/", "block"), ("net/de/", "allow"), ("net/de/", "block")], "rule string, verdict string")
+    judged = lambda: sorted(url_filter.judge_urls(pages, rules, unlisted="block").select("page_id", "host", "path", "rule", "verdict").collect(), key=lambda r: r.page_id)
+    filtered = judged()
+    monkeypatch.setattr(url_filter, "MOST_BYTES", 0)
+    assert judged() == filtered
+    assert [r.verdict for r in filtered] == ["block", "block", "allow", "block", "block", "block", "block"]
