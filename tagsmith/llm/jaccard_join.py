@@ -128,9 +128,9 @@ def first_shingles(docs: DataFrame, frequency, words: int, percent: int) -> Data
     entries = entries.repartition("shingle")
     again = entries.groupBy("shingle").agg(F.min("set").alias("first"), F.max("set").alias("last"), *[F.min(c).alias(c) for c in ("n", "position", "rare")])
     again = again.filter("first < last and n >= 0 and position >= 0 and rare >= 0").select("shingle").hint("shuffle_hash")
-    shared = stored(entries.join(again, "shingle", "left_semi").distinct(), "shared-shingles").repartition("shingle")
+    shared = stored(entries.join(again, "shingle").distinct(), "shared-shingles").repartition("shingle")
     groups = shared.groupBy("shingle").agg(F.min(F.struct("rare", "set", "n", "position")).alias("centre")).hint("shuffle_hash")
-    return stored(shared.join(groups, "shingle").select("shingle", "set", "n", "position", "centre", "rare").drop("rare"), "centred-shingles")
+    return stored(shared.join(groups, "shingle").select("shingle", "set", "n", "position", "rare", "centre"), "centred-shingles")
 
 
 def ordered(a: Column, b: Column, n: Column, m: Column) -> list[Column]:
@@ -166,9 +166,9 @@ def linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, frequency, words:
 
     parts = docs.join(small(texts), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(read, "set long, fragment int, shingles array<long>")
     parts = stored(parts, "fragments")
-    left, right = (parts.select(F.col("set").alias(x), "fragment", F.col("shingles").alias(f"of_{x}")) for x in "ab")
-    cut = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(15))))
-    overlap = cut.join(left, ["a", "fragment"]).join(right, ["b", "fragment"]).select("a", "b", "n", "m", "fragment", F.size(F.array_intersect("of_a", "of_b")).alias("shared"))
+    # Each side takes its pairs along, so that the fragments meet by pair and not by a set that is in many pairs.
+    left, right = (parts.withColumnRenamed("set", x).join(small(pairs), x).select("a", "b", "n", "m", "fragment", F.col("shingles").alias(f"of_{x}")) for x in "ab")
+    overlap = left.join(right.drop("n", "m"), ["a", "b", "fragment"]).select("a", "b", "n", "m", "fragment", F.size(F.array_intersect("of_a", "of_b")).alias("shared"))
     # Rows that repeat a doc_id may give a fragment twice.
     total = overlap.groupBy("a", "b", "n", "m", "fragment").agg(F.max("shared").alias("shared")).groupBy("a", "b", "n", "m").agg(F.sum("shared").alias("shared"))
     return stored(total.filter(F.col("shared") >= needed(F.col("n"), F.col("m"), percent)).select("a", "b"), "links")
