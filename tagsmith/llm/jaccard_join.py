@@ -7,6 +7,9 @@ overlap of each pair is counted in every fragment by itself and summed.
 Groups of copies aren't compared pair by pair. Of the sets that share a first shingle, the one with the fewest rare
 shingles, such as the original of edited copies, is compared with the others. Only sets that this leaves apart from
 it are compared with the rest, so no link between different texts is lost.
+
+Most candidates share little more than one shingle. A short parity of each set bounds from below how many shingles a
+pair doesn't share, so such pairs go before any shingles are gathered for them.
 """
 
 from __future__ import annotations
@@ -49,8 +52,29 @@ def set_key(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each of at least as many cells as there are shingles: whether an odd number of them fall there.
+
+    Every cell where two sets differ holds a shingle that only one of them has. The bits come in a power of two of longs.
+    """
+    cells = 64 << max(0, (len(shingles) - 1).bit_length() - 6)
+    odd = np.bincount((shingles % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def unlike(a: str, b: str) -> Column:
+    """At least so many shingles are in one of two sets only, from their parities.
+
+    The longer parity is folded once; sets of still other sizes give no bound, which is 0.
+    """
+    differ = lambda x, y: F.zip_with(x, y, lambda p, q: p.bitwiseXOR(q))
+    half = lambda x: F.greatest(F.lit(1), F.floor(F.size(x) / 2).cast("int"))
+    folded = lambda x, y: F.when(F.size(x) > F.size(y), differ(F.slice(x, 1, half(x)), F.slice(x, half(x) + 1, half(x)))).otherwise(F.col(x))
+    return F.coalesce(F.aggregate(differ(folded(a, b), folded(b, a)), F.lit(0), lambda total, x: total + F.bit_count(x)), F.lit(0))
+
+
 def sets_of(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
-    """Size and key of every document's set, and the frequencies that order the shingles."""
+    """Size, key and parity of every document's set, and the frequencies that order the shingles."""
 
     def read(batches):
         held, size = [], 0
@@ -59,16 +83,16 @@ def sets_of(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
             shingles, times = np.unique(np.concatenate(held or [np.empty(0, np.uint64)]), return_counts=True)
             often = times > 1
             return pa.RecordBatch.from_arrays(
-                [pa.array([None], pa.int64()), pa.array([-1], pa.int64()), pa.array([0], pa.int64()),
+                [pa.array([None], pa.int64()), pa.array([-1], pa.int64()), pa.array([0], pa.int64()), pa.nulls(1, pa.list_(pa.int64())),
                  pa.array([shingles[often].view(np.int64)], pa.list_(pa.int64())), pa.array([times[often]], pa.list_(pa.int64()))], names)
 
-        names = ["doc_id", "n", "set", "shingles", "times"]
+        names = ["doc_id", "n", "set", "parity", "shingles", "times"]
         for batch in batches:
             sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
             n = len(sets)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) for s in sets], pa.int64()),
-                 pa.nulls(n, pa.list_(pa.int64())), pa.nulls(n, pa.list_(pa.int64()))], names)
+                 pa.array([parity(s) for s in sets], pa.list_(pa.int64())), pa.nulls(n, pa.list_(pa.int64())), pa.nulls(n, pa.list_(pa.int64()))], names)
             held += sets
             size += sum(map(len, sets))
             if size > 4_000_000:
@@ -76,7 +100,7 @@ def sets_of(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
                 held, size = [], 0
         yield repeated()
 
-    rows = stored(docs.mapInArrow(read, "doc_id long, n long, set long, shingles array<long>, times array<long>"), "shingle-sets")
+    rows = stored(docs.mapInArrow(read, "doc_id long, n long, set long, parity array<long>, shingles array<long>, times array<long>"), "shingle-sets")
     counts = rows.filter("n < 0").select(F.explode(F.arrays_zip("shingles", "times")).alias("x")).groupBy("x.shingles").agg(F.floor(F.log2(F.sum("x.times"))).cast("int").alias("log"))
     counts = counts.filter("log >= 3")
     room, least = MOST_FREQUENT, 64
@@ -87,7 +111,7 @@ def sets_of(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
     cells = counts.filter(F.col("log") >= least).groupBy(F.shiftrightunsigned("shingles", 64 - CELLS).alias("cell")).agg(F.max("log").alias("log")).toArrow()
     frequency = np.zeros(1 << CELLS, np.uint8)
     frequency[cells["cell"].to_numpy()] = cells["log"].to_numpy()
-    return rows.filter("n >= 0").select("doc_id", "n", "set"), frequency
+    return rows.filter("n >= 0").select("doc_id", "n", "set", "parity"), frequency
 
 
 def needed(n: Column, m: Column, percent: int) -> Column:
@@ -145,9 +169,14 @@ def small(ids: DataFrame) -> DataFrame:
 
 def linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, frequency, words: int, percent: int) -> DataFrame:
     """Those pairs whose overlap, summed over the fragments of the global order, is large enough."""
+    members = lambda pairs: pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
     pairs = stored(pairs.distinct(), "pairs")
-    keys = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    texts = stored(sets.join(keys, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "pair-documents")
+    # Tables of their own on both sides of a join let Spark split a set that is in many pairs.
+    known = stored(sets.join(members(pairs), "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity")), "pair-sets")
+    left, right = (known.select(F.col("set").alias(x), F.col("parity").alias(f"of_{x}")) for x in "ab")
+    close = unlike("of_a", "of_b") <= F.col("n") + F.col("m") - 2 * needed(F.col("n"), F.col("m"), percent)
+    pairs = stored(pairs.join(left, "a").join(right, "b").filter(close).select("a", "b", "n", "m"), "close-pairs")
+    texts = stored(known.join(members(pairs), "set", "left_semi").select("doc_id"), "pair-documents")
 
     def read(batches):
         seen = set()
