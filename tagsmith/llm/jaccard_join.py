@@ -168,11 +168,14 @@ def small(ids: DataFrame) -> DataFrame:
 
 
 def linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, frequency, words: int, percent: int) -> DataFrame:
-    """Those pairs whose overlap, summed over the fragments of the global order, is large enough."""
+    """Those pairs whose overlap, summed over the fragments of the global order, is large enough.
+
+    `sets` has one row for each set: its key, parity and a document that has it.
+    """
     members = lambda pairs: pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
     pairs = stored(pairs.distinct(), "pairs")
     # Tables of their own on both sides of a join let Spark split a set that is in many pairs.
-    known = stored(sets.join(members(pairs), "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity")), "pair-sets")
+    known = stored(sets.join(members(pairs), "set", "left_semi"), "pair-sets")
     left, right = (known.select(F.col("set").alias(x), F.col("parity").alias(f"of_{x}")) for x in "ab")
     close = unlike("of_a", "of_b") <= F.col("n") + F.col("m") - 2 * needed(F.col("n"), F.col("m"), percent)
     pairs = stored(pairs.join(left, "a").join(right, "b").filter(close).select("a", "b", "n", "m"), "close-pairs")
@@ -246,7 +249,9 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
     bound_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     every, frequency = sets_of(docs, words)
-    docs, sets = docs.filter("doc_id is not null"), every.filter("doc_id is not null")
+    docs, sets = docs.filter("doc_id is not null"), every.filter("doc_id is not null and n > 0")
+    # Copies are put together before any join, so that a large group of them never meets in one task.
+    sets = stored(sets.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity")), "distinct-sets")
     frequency = spark.sparkContext.broadcast(frequency)
     shared = first_shingles(docs, frequency, words, percent)
     fits = lambda n, p, m, q: (n - p >= needed(n, m, percent)) & (m - q >= needed(n, m, percent))

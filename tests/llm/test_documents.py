@@ -98,6 +98,19 @@ def test_near_duplicates_equal_all_pairs(docs, words, percent):
     assert len(set(root.values())) < len(root)
 
 
+def test_parities_bound_the_difference_of_two_sets(spark):
+    draw, rows = np.random.default_rng(3), []
+    for n in (1, 2, 63, 64, 65, 130, 1000, 5000):
+        for kept, new in ((n, 0), (n, n // 8 + 1), (n - n // 20, n // 20), (0, n), (n, 3 * n)):
+            a = np.unique(draw.integers(0, 1 << 63, n).astype(np.uint64))
+            b = np.union1d(a[:kept], draw.integers(0, 1 << 63, new).astype(np.uint64))
+            rows.append((len(np.setxor1d(a, b)), kept == 0, jaccard_join.parity(a).tolist(), jaccard_join.parity(b).tolist()))
+    found = spark.createDataFrame(rows, "differ int, disjoint boolean, a array<long>, b array<long>").withColumn("bound", jaccard_join.unlike("a", "b")).collect()
+    assert all(0 <= r.bound <= r.differ for r in found)
+    # Large sets of one size without a common shingle are far apart by this bound, too.
+    assert all(r.bound > 0.2 * r.differ for r in found if r.disjoint and r.differ >= 2000)
+
+
 def test_rows_without_an_id_link_with_nothing(docs):
     texts = docs.filter("doc_id in (0, 3, 6)").selectExpr("if(doc_id = 3, doc_id, null) as doc_id", "text")
     found = jaccard_join.near_duplicates(texts).collect()
