@@ -17,6 +17,53 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().toString()
 
 
+class Requests:
+    """Stands in for a state store: one value or list, and timers, counting every request."""
+
+    def __init__(self, count=None):
+        self.rows, self.value, self.timers, self.count = [], None, set(), count if count is not None else [0]
+
+    def getListState(self, *_):
+        return Requests(self.count)
+
+    getValueState = getListState
+
+    def get(self):
+        self.count[0] += 1
+        return self.value if self.value else iter(self.rows)
+
+    def appendList(self, rows):
+        self.count[0] += 1
+        self.rows = self.rows + rows
+
+    def put(self, rows):
+        self.count[0] += 1
+        self.rows = rows
+
+    def clear(self):
+        self.put([])
+
+    def update(self, value):
+        self.count[0] += 1
+        self.value = value
+
+    def registerTimer(self, at):
+        self.count[0] += 1
+        self.timers.add(at)
+
+
+def test_a_user_costs_few_state_requests():
+    handle, step = Requests(), state.WindowSnapshots(10)
+    step.init(handle)
+    step.closed.value = (0,)
+    rows = pd.DataFrame({"ts": range(100), "os": "a", "ch": None, "md": None, "ba": None, "search_item": [f"{i:03}" for i in range(100)]})
+    list(step.handleInputRows(("1",), iter([rows]), None))
+    at = type("Times", (), {"getCurrentWatermarkInMs": lambda self: 50})()
+    (out,) = step.handleExpiredTimer(("1",), at, None)
+    assert out["pv"].tolist() == [10, 20, 30, 40, 50] and out["search_item"].iloc[0] == ",".join(f"{i:03}" for i in range(10))
+    assert 60 in handle.timers and handle.count[0] <= 15
+
+
 def test_an_order_keeps_its_state_in_one_value():
     class Group:
         hasTimedOut, exists, get, timeout = False, False, None, None
