@@ -17,6 +17,18 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().toString()
 
 
+def test_expiring_lines_take_arrivals_from_the_pairs(spark, tmp_path):
+    def change(table, **after):
+        return json.dumps({"source": {"db": "shop", "table": table}, "op": "c", "ts_ms": 1000, "after": after})
+
+    rows = [(1, 0, 0, 10.0, change("order_info", id="7", user_id="1", create_time="5")), (2, 0, 1, 20.0, change("order_detail", id="70", order_id="7", sku_id="3"))]
+    df = spark.createDataFrame(rows, "msg_id long, kafka_partition int, kafka_offset long, at double, value string")
+    df.selectExpr("msg_id", "kafka_partition", "kafka_offset", "timestamp_seconds(at) kafka_ts", "value").write.parquet(f"{tmp_path}/cdc_events.parquet")
+    found = order_detail_latest_ttl(spark, str(tmp_path))
+    assert [(r.detail_id, r.create_time, r.arrival) for r in found.collect()] == [("70", 5, 20_000)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 class Requests:
     """Stands in for a state store: one value or list, and timers, counting every request."""
 
