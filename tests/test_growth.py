@@ -17,6 +17,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().toString()
 
 
+def test_running_profile_shuffles_no_set_texts(spark):
+    rows = [("1", 5, {"os": "b"}, "x,y"), ("1", 60_005, {"os": "a"}, None), ("1", 60_006, {"os": "a"}, None), ("1", 9_000_000, {}, "w")]
+    found = running_profile(spark.createDataFrame(rows, RECORDS))
+    assert [(r.pv, r.os, r.ch, r.search_item) for r in found.orderBy("ts").collect()] == [
+        (1, "b", "", "x,y"), (2, "a,b", "", "x,y"), (3, "a,b", "", "x,y"), (4, "a,b", "", "w,x,y")]
+    # Texts are made after the last join.
+    assert "array_join" not in found._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[1]
+
+
 def test_expiring_lines_take_arrivals_from_the_pairs(spark, tmp_path):
     def change(table, **after):
         return json.dumps({"source": {"db": "shop", "table": table}, "op": "c", "ts_ms": 1000, "after": after})
