@@ -17,6 +17,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().toString()
 
 
+def test_dedup_sorts_no_records(spark):
+    rows = [("1", 5, {"os": "iOS", "ch": None}, None), ("1", 5, {"ch": None, "os": "iOS"}, None), ("1", 5, {"os": "iOS"}, None), ("1", 5, None, None)]
+    found = logops.dedup(spark.createDataFrame(rows, RECORDS))
+    assert sorted((r.device for r in found.collect()), key=str) == sorted([{"os": "iOS", "ch": None}, {"os": "iOS"}, None], key=str)
+    assert "SortAggregate" not in _plan(found)
+
+
 def test_running_profile_shuffles_no_set_texts(spark):
     rows = [("1", 5, {"os": "b"}, "x,y"), ("1", 60_005, {"os": "a"}, None), ("1", 60_006, {"os": "a"}, None), ("1", 9_000_000, {}, "w")]
     found = running_profile(spark.createDataFrame(rows, RECORDS))
