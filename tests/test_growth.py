@@ -45,6 +45,18 @@ def test_expiring_lines_take_arrivals_from_the_pairs(spark, tmp_path):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
 
 
+def test_rows_are_made_once_for_a_merge(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    table = kept_table(spark.range(50).mapInArrow(count, "id long"), str(tmp_path / "kept"), "id", "first")
+    assert table.count() == made.value == 50
+
+
 class Requests:
     """Stands in for a state store: one value or list, and timers, counting every request."""
 
