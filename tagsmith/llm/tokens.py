@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,21 @@ import pyarrow.compute as pc
 SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 #: A space inside or at the end of a run of white space, where words can't be encoded one by one; or the mark itself.
 JOINED = f"{SPACE} ({SPACE}|$)|\\x00"
+#: A word that can stand in running text among any others of its kind without a change to its ids.
+SOLID = r"^ [^\s\x0b\x1c-\x1f\x{85}\p{Z}]+$"
 #: Words whose ids a worker remembers, and the longest of them in characters.
-MOST_WORDS, LONGEST = 1 << 20, 64
+MOST_WORDS, LONGEST = 1 << 17, 64
+#: Characters that the tokenizer gets at a time, and what a text counts for besides its own.
+AT_ONCE, EACH = 1 << 16, 32
+#: Bytes of texts that are split into words together.
+TOGETHER = 1 << 20
+
+
+def groups(texts: list[str]) -> Iterator[list[str]]:
+    """Successive texts, some at a time, since the tokenizer's results take many times the memory of the ids."""
+    ends = np.cumsum([len(x) + EACH for x in texts]) // AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+    return (texts[a:b] for a, b in zip(cuts, cuts[1:]))
 
 
 class Encoder:
@@ -37,10 +51,21 @@ class Encoder:
         split = rules.get("pre_tokenizer") or {}
         plain = not any(rules.get(k) for k in ("normalizer", "truncation", "padding"))
         self.by_word = plain and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space", True)
+        model = rules["model"]
+        odd = any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback"))
+        self.joins = self.by_word and not odd and all(x["special"] for x in rules.get("added_tokens", []))
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int32)  # bytes of text that an id stands for
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text, none of them null, as little-endian integers of `dtype`."""
+        rows = max(1, len(texts) * TOGETHER // max(1, texts.nbytes))
+        return [ids for i in range(0, len(texts), rows) for ids in self.some(texts.slice(i, rows))]
+
+    def some(self, texts: pa.Array) -> list[bytes]:
         if not self.by_word:
             return self.whole(texts.to_pylist())
         joined = pc.match_substring_regex(texts, JOINED)
@@ -50,28 +75,55 @@ class Encoder:
         return [next(one if x else other) for x in joined.to_pylist()]
 
     def whole(self, texts: list[str]) -> list[bytes]:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ends = np.cumsum([0, *map(len, found)]) * self.dtype.itemsize
-        ids = np.fromiter(chain.from_iterable(found), self.dtype).tobytes()
-        return [ids[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
+        out = []
+        for some in groups(texts):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ends = np.cumsum([0, *map(len, found)])
+            out += self.cut(np.fromiter(chain.from_iterable(found), self.dtype), ends)
+        return out
+
+    def cut(self, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        data, ends = ids.tobytes(), (ends * self.dtype.itemsize).tolist()
+        return [data[a:b] for a, b in zip(ends, ends[1:])]
+
+    def running(self, words: list[str]) -> list[bytes]:
+        """Ids of solid words, encoded as one text and told apart by the bytes that each id stands for."""
+        out = []
+        for some in groups(words):
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, self.dtype)
+            reached, ends = np.cumsum(self.sizes[ids]), np.cumsum(pc.binary_length(pa.array(some, pa.string())).to_numpy())
+            if reached[-1:].tolist() == ends[-1:].tolist():
+                out += self.cut(ids, np.append(0, np.searchsorted(reached, ends) + 1))
+            else:  # a byte that the vocabulary lacks has no id
+                out += self.whole(some)
+        return out
 
     def words(self, texts: pa.Array) -> list[bytes]:
         words = pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
         each = words.flatten().dictionary_encode()
         distinct = each.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times as fast as to_pylist
         found = list(map(self.known.get, distinct))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        if len(self.known) + len(new) > MOST_WORDS:
-            self.known.clear()
-        for i, ids in zip(new, self.whole([distinct[i] for i in new])):
-            found[i] = ids
-            if len(distinct[i]) <= LONGEST:
-                self.known[distinct[i]] = ids
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        for i in missing:
+            found[i] = self.older.get(distinct[i])
+        new = np.array([i for i in missing if found[i] is None], np.int64)
+        solid = pc.match_substring_regex(each.dictionary.take(pa.array(new)), SOLID).to_numpy(zero_copy_only=False) & self.joins
+        for encode, some in ((self.running, new[solid].tolist()), (self.whole, new[~solid].tolist())):
+            for i, ids in zip(some, encode([distinct[i] for i in some])):
+                found[i] = ids
+        self.remember((distinct[i], found[i]) for i in missing if len(distinct[i]) <= LONGEST)
         ids = pa.array(found, pa.large_binary()).take(each.indices)
         _, ends, data = ids.buffers()
         cuts = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
         return [data[a:b].to_pybytes() if b > a else b"" for a, b in zip(cuts, cuts[1:])]
 
+    def remember(self, words: Iterator[tuple[str, bytes]]) -> None:
+        """Keep the ids of words; each time half of the room is full, those not met since the last time are forgotten."""
+        while some := dict(islice(words, MOST_WORDS // 8)):
+            if len(self.known) + len(some) > MOST_WORDS // 2:
+                self.known, self.older = {}, self.known
+            self.known.update(some)
+
 
 @lru_cache(maxsize=2)
 def encoder(tokenizer_json: str) -> Encoder:

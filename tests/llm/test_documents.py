@@ -250,3 +250,29 @@ def test_ids_by_word_equal_ids_of_whole_texts():
     found = encoder(rules).encode(pa.array(texts))
     for text, ids in zip(texts, found):
         assert np.frombuffer(ids, encoder(rules).dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_encoding_many_words_keeps_few_in_memory(monkeypatch):
+    import pyarrow as pa
+
+    from tagsmith.llm import tokens
+
+    monkeypatch.setattr(tokens, "MOST_WORDS", 800)
+    monkeypatch.setattr(tokens, "AT_ONCE", 4000, raising=False)
+    monkeypatch.setattr(tokens, "TOGETHER", 20_000, raising=False)
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = tokens.Encoder(f.read())
+    library, given = encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            given.append(sum(map(len, texts)))
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    # Made-up words, nearly all of them different.
+    texts = [" ".join(f"w{i * k % 9973}é,\n"[: 4 + k % 5] for k in range(100)) for i in range(200)]
+    found = encoder.encode(pa.array(texts))
+    assert [np.frombuffer(x, encoder.dtype).tolist() for x in found] == [library.encode(x, add_special_tokens=False).ids for x in texts]
+    assert len(encoder.known) + len(encoder.older) <= 800
+    assert max(given) <= 4100
