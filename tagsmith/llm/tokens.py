@@ -6,7 +6,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,50 @@ JOINED = f"{SPACE} ({SPACE}|$)|\\x00"
 #: A word that can stand in running text among any others of its kind without a change to its ids.
 SOLID = r"^ [^\s\x0b\x1c-\x1f\x{85}\p{Z}]+$"
 #: Words whose ids a worker remembers, and the longest of them in characters.
-MOST_WORDS, LONGEST = 1 << 17, 64
-#: Characters that the tokenizer gets at a time, and what a text counts for besides its own.
-AT_ONCE, EACH = 1 << 16, 32
+MOST_WORDS, LONGEST = 1 << 18, 64
+#: Characters that the tokenizer gets at a time, as it is slower with longer texts, and what a text counts for besides its own.
+AT_ONCE, EACH = 1 << 12, 32
 #: Bytes of texts that are split into words together.
 TOGETHER = 1 << 20
+#: What follows what in a text: letters, line ends and tabs, spaces, apostrophes, other ASCII signs, and all else.
+LETTER, LINE, BLANK, QUOTE, SIGN, OTHER = range(6)
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[33:127] = SIGN
+KINDS[[*range(65, 91), *range(97, 123)]] = LETTER
+KINDS[[9, 10, 13]], KINDS[32], KINDS[39] = LINE, BLANK, QUOTE
+#: First bytes of two-byte characters that are letters: Latin and Cyrillic.
+LEADS = np.zeros(256, bool)
+LEADS[[0xC3, 0xC4, 0xC5, 0xD0, 0xD1]] = True
+#: Whether a word starts between two kinds; 2: the line end before it is a word, too.
+STARTS = np.zeros((6, 6), np.uint8)
+STARTS[:, BLANK] = STARTS[LETTER, [LINE, QUOTE, SIGN]] = STARTS[SIGN, LETTER] = 1
+STARTS[LINE, LETTER] = 2
+#: Words with their ids.
+NONE = pa.RecordBatch.from_arrays([pa.array([], pa.string()), pa.array([], pa.large_binary())], ["word", "ids"])
+
+
+def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words of all texts, cut only where byte-level tokenizers never merge, and how many of them end before each text.
+
+    A sign after a word is one of its own, so that the word is the same with and without it.
+    """
+    texts = texts.cast(pa.string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    first, size = int(offsets[0]), int(offsets[-1] - offsets[0])
+    if not size:
+        return pa.array([], pa.string()), np.zeros(len(texts) + 1, np.int64)
+    offsets, text = offsets - first, np.frombuffer(data, np.uint8, size, first)
+    kinds = KINDS[text]
+    leads = LEADS[text[:-1]] & ~((text[:-1] == 0xC3) & ((text[1:] == 0x97) | (text[1:] == 0xB7)))  # not the signs × and ÷
+    kinds[:-1][leads] = kinds[1:][leads] = LETTER
+    starts = np.ones(size, np.uint8)
+    starts[1:] = STARTS.take(kinds[:-1] * len(STARTS) + kinds[1:])
+    starts[offsets[offsets < size]] = 1
+    starts[np.flatnonzero(starts == 2) - 1] = 1
+    starts = np.flatnonzero(starts)
+    ends = np.append(starts, size).astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(ends), data.slice(first, size)]), np.searchsorted(starts, offsets)
 
 
 def groups(texts: list[str]) -> Iterator[list[str]]:
@@ -37,7 +76,8 @@ class Encoder:
     """Encodes texts with the `tokenizers` library; special tokens written in a text are ordinary text.
 
     Byte-level tokenizers never merge across the start of a word, so each distinct word of a batch is encoded once and
-    remembered. Other tokenizers, and texts with long runs of white space, are encoded whole.
+    remembered. Other tokenizers, those with added tokens of ordinary text, and texts with long runs of white space are
+    encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -49,16 +89,15 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         rules = json.loads(tokenizer_json)
         split = rules.get("pre_tokenizer") or {}
-        plain = not any(rules.get(k) for k in ("normalizer", "truncation", "padding"))
+        plain = not any(rules.get(k) for k in ("normalizer", "truncation", "padding")) and all(x["special"] for x in rules.get("added_tokens", []))
         self.by_word = plain and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space", True)
         model = rules["model"]
         odd = any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback"))
-        self.joins = self.by_word and not odd and all(x["special"] for x in rules.get("added_tokens", []))
+        self.joins = self.by_word and not odd
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int32)  # bytes of text that an id stands for
         self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known = self.older = NONE
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text, none of them null, as little-endian integers of `dtype`."""
@@ -99,30 +138,35 @@ class Encoder:
         return out
 
     def words(self, texts: pa.Array) -> list[bytes]:
-        words = pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
-        each = words.flatten().dictionary_encode()
-        distinct = each.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times as fast as to_pylist
-        found = list(map(self.known.get, distinct))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        for i in missing:
-            found[i] = self.older.get(distinct[i])
-        new = np.array([i for i in missing if found[i] is None], np.int64)
-        solid = pc.match_substring_regex(each.dictionary.take(pa.array(new)), SOLID).to_numpy(zero_copy_only=False) & self.joins
-        for encode, some in ((self.running, new[solid].tolist()), (self.whole, new[~solid].tolist())):
-            for i, ids in zip(some, encode([distinct[i] for i in some])):
-                found[i] = ids
-        self.remember((distinct[i], found[i]) for i in missing if len(distinct[i]) <= LONGEST)
-        ids = pa.array(found, pa.large_binary()).take(each.indices)
-        _, ends, data = ids.buffers()
-        cuts = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        words, ends = split(texts)
+        known, held = len(self.known), len(self.known) + len(self.older)
+        # Those remembered are distinct and come first, so each keeps its place and the new ones follow.
+        each = pa.concat_arrays([self.known["word"], self.older["word"], words]).dictionary_encode()
+        places, new = each.indices.slice(held), each.dictionary.slice(held)
+        found = pa.RecordBatch.from_arrays([each.dictionary, pa.concat_arrays([self.known["ids"], self.older["ids"], self.new(new)])], ["word", "ids"])
+        _, cuts, data = found["ids"].take(places).buffers()
+        cuts = np.frombuffer(cuts, np.int64)[ends].tolist()
+        met = np.zeros(len(found), bool)
+        met[places.to_numpy()] = True
+        met[:known] = True
+        self.remember(found, met, held)
         return [data[a:b].to_pybytes() if b > a else b"" for a, b in zip(cuts, cuts[1:])]
 
-    def remember(self, words: Iterator[tuple[str, bytes]]) -> None:
+    def new(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words."""
+        solid = pc.match_substring_regex(words, SOLID).to_numpy(zero_copy_only=False) & self.joins
+        found = np.empty(len(words), object)
+        for encode, some in ((self.running, solid), (self.whole, ~solid)):
+            found[some] = encode(words.filter(pa.array(some)).to_numpy(zero_copy_only=False).tolist())  # several times as fast as to_pylist
+        return pa.array(found, pa.large_binary())
+
+    def remember(self, found: pa.RecordBatch, met: np.ndarray, held: int) -> None:
         """Keep the ids of words; each time half of the room is full, those not met since the last time are forgotten."""
-        while some := dict(islice(words, MOST_WORDS // 8)):
-            if len(self.known) + len(some) > MOST_WORDS // 2:
-                self.known, self.older = {}, self.known
-            self.known.update(some)
+        short = pc.less_equal(pc.binary_length(found["word"]), LONGEST).to_numpy(zero_copy_only=False)
+        self.older = found.slice(0, held).filter(pa.array(~met[:held]))
+        self.known = found.filter(pa.array(met & short))
+        if len(self.known) > MOST_WORDS // 2:
+            self.known, self.older = NONE, self.known.slice(len(self.known) - MOST_WORDS // 2)
 
 
 @lru_cache(maxsize=2)

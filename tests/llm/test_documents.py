@@ -276,3 +276,45 @@ def test_encoding_many_words_keeps_few_in_memory(monkeypatch):
     assert [np.frombuffer(x, encoder.dtype).tolist() for x in found] == [library.encode(x, add_special_tokens=False).ids for x in texts]
     assert len(encoder.known) + len(encoder.older) <= 800
     assert max(given) <= 4100
+
+
+def test_words_are_encoded_once_whatever_sign_follows():
+    import pyarrow as pa
+
+    from tagsmith.llm import tokens
+
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = tokens.Encoder(f.read())
+    library, given = encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            given.append(sum(map(len, texts)))
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    # Made-up words of Latin and Cyrillic letters, each with many signs after it.
+    words = [f"{a}{b}{c}" for a in ("ver", "élé", "жит") for b in ("ment", "ß", "ия") for c in ("able", "é", "ый")]
+    signs = ["", *",.;:!?)", "\n", ".\n", "'s", ",\t", "...", "?!", '."']
+    texts = [" ".join(f"so {word}{sign}" for word in words) for sign in signs]
+    found = encoder.encode(pa.array(texts))
+    assert [np.frombuffer(x, encoder.dtype).tolist() for x in found] == [library.encode(x, add_special_tokens=False).ids for x in texts]
+    assert sum(given) < 2 * sum(map(len, words))
+
+
+def test_words_end_where_the_tokenizer_ends_them():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from tagsmith.llm.tokens import encoder
+
+    with open(TOKENIZER, encoding="utf-8") as f:
+        rules = f.read()
+    tokenizer, pick = Tokenizer.from_str(rules), random.Random(3)
+    # Made-up texts of signs, line ends and letters in any order.
+    parts = [*"  \n\n\t\r\x0b\x1c\xa0\0aBslé×÷ßя҂ſ漢7²'’.,(-", "'s", "'ll", "re", "word", "\u0301"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(20_000)]
+    for kind in (pa.string(), pa.large_string()):
+        found = encoder(rules).encode(pa.array(["before", *texts], kind).slice(1))
+        for text, ids in zip(texts, found, strict=True):
+            assert np.frombuffer(ids, encoder(rules).dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
